@@ -1,0 +1,67 @@
+"""Shared fixtures: a local Spark session, the test tables and a DuckDB oracle."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import duckdb
+import pytest
+from pyspark.sql import SparkSession
+
+TABLES = ("customers", "purchases", "web_sessions", "customer_feed", "purchase_feed")
+
+
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01 and sf0.1."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="tenure-tests-")
+
+
+@pytest.fixture(scope="session")
+def spark(scratch_dir):
+    session = (
+        SparkSession.builder.master("local[8]")
+        .appName("tenure-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        checkpoints = os.path.join(scratch_dir, "checkpoints")
+        session.conf.set("spark.checkpoint.dir", checkpoints)
+        session.sparkContext.setCheckpointDir(checkpoints)
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf_dir():
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_over(sf_dir)
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
