@@ -89,18 +89,19 @@ DAYS_SINCE_LAST_SQL = "WITH " + SCOPE_CTES + "SELECT customer_id, days_since_las
 
 CHURN_LABEL_SQL = "WITH " + SCOPE_CTES + "SELECT customer_id, days_since_last, churn_label FROM lab"
 
-BACKFILL_SIGNUP_SQL = (
-    "WITH "
-    + SCOPE_CTES
-    + """,
-fo AS (SELECT customer_id, min(order_date) AS first_order_date FROM so GROUP BY customer_id)
-SELECT sc.customer_id,
-       CASE WHEN (SELECT count(signup_date) FROM sc) = 0 AND (SELECT count(*) FROM so) = 0
-            THEN (SELECT as_of FROM r)
-            ELSE coalesce(sc.signup_date, fo.first_order_date) END AS signup_date
-FROM sc LEFT JOIN fo USING (customer_id)
-"""
+# Scoped customer rows after the signup backfill, as further expressions.
+SIGNUP_CTES = """,
+fo AS (SELECT customer_id, min(order_date) AS first_order_date FROM so GROUP BY customer_id),
+bs AS (
+  SELECT sc.customer_id,
+         CASE WHEN (SELECT count(signup_date) FROM sc) = 0 AND (SELECT count(*) FROM so) = 0
+              THEN (SELECT as_of FROM r)
+              ELSE coalesce(sc.signup_date, fo.first_order_date) END AS signup_date
+  FROM sc LEFT JOIN fo USING (customer_id)
 )
+"""
+
+BACKFILL_SIGNUP_SQL = "WITH " + SCOPE_CTES + SIGNUP_CTES + "SELECT customer_id, signup_date FROM bs"
 
 
 def _scoped(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> ops.Scoped:
