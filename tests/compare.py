@@ -7,24 +7,21 @@ import decimal
 import math
 
 
-def normalize(value, digits: int = 9):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, digits)
+def normalize(value):
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
-    if isinstance(value, _dt.datetime):
-        return value.isoformat()
-    if isinstance(value, _dt.date):
+        return float(value)
+    if isinstance(value, (_dt.date, _dt.datetime)):
         return value.isoformat()
     return value
 
 
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            v = round(v, 6)
+        key.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(key)
 
 
 def spark_rows(df):
@@ -35,9 +32,17 @@ def duck_rows(con, sql):
     return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=sort_key)
 
 
+def same_value(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(df, con, sql):
     got = spark_rows(df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert len(g) == len(w) and all(same_value(a, b) for a, b in zip(g, w)), f"row {i}: {g} != {w}"
