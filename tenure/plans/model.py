@@ -115,7 +115,7 @@ def prepare(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> P
     return Prepared(scoped, split, design, z + tuple(columns), z + tuple(labels), bool(guard["trainable"]))
 
 
-def _fit(p: Prepared) -> ops.ChurnModel:
+def fit_model(p: Prepared) -> ops.ChurnModel:
     return ops.fit_churn_model(p.design.where(~F.col("is_test")), p.feature_columns, p.feature_names)
 
 
@@ -161,7 +161,7 @@ def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return _empty(spark, "feature string, coef double")
-    model = _fit(p)
+    model = fit_model(p)
     run_dir = new_run_dir(spark, "fit_churn_model")
     p.features.select("customer_id", "churn_label", "is_test").write.parquet(f"{run_dir}/split")
     coefficients = model.coefficients(spark)
@@ -169,7 +169,7 @@ def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/coefficients")
 
 
-def _holdout(p: Prepared, model: ops.ChurnModel) -> DataFrame:
+def holdout_predictions(p: Prepared, model: ops.ChurnModel) -> DataFrame:
     return ops.predict(model, p.design.where(F.col("is_test")))
 
 
@@ -178,7 +178,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return _empty(spark, "customer_id bigint, churn_label int, proba double, pred int")
-    return _holdout(p, _fit(p)).select("customer_id", "churn_label", "proba", "pred")
+    return holdout_predictions(p, fit_model(p)).select("customer_id", "churn_label", "proba", "pred")
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return _empty(spark, "accuracy double, n_test bigint")
-    return ops.accuracy(_holdout(p, _fit(p)))
+    return ops.accuracy(holdout_predictions(p, fit_model(p)))
 
 
 def holdout_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def holdout_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return _empty(spark, "roc_auc double")
-    return spark.createDataFrame([(ops.roc_auc(_holdout(p, _fit(p))),)], "roc_auc double")
+    return spark.createDataFrame([(ops.roc_auc(holdout_predictions(p, fit_model(p))),)], "roc_auc double")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,17 +202,17 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return _empty(spark, "rank int, feature string, coef double")
-    return ops.top_coefficients(_fit(p), spark)
+    return ops.top_coefficients(fit_model(p), spark)
 
 
-def _scored(p: Prepared, model: ops.ChurnModel) -> DataFrame:
+def scored_rows(p: Prepared, model: ops.ChurnModel) -> DataFrame:
     return p.design.withColumn("churn_score", model.probability())
 
 
 def export_scores(p: Prepared, model: ops.ChurnModel, path: str) -> DataFrame:
     """Write ``customer_id, churn_label, churn_score`` of every feature row as UTF-8 CSV."""
     spark = p.design.sparkSession
-    write_csv(_scored(p, model).select("customer_id", "churn_label", "churn_score"), path)
+    write_csv(scored_rows(p, model).select("customer_id", "churn_label", "churn_score"), path)
     return read_csv_table(spark, path, SCORE_SCHEMA)
 
 
@@ -221,7 +221,7 @@ def churn_score_export(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
     if not p.trainable:
         return spark.createDataFrame([], SCORE_SCHEMA)
-    return export_scores(p, _fit(p), f"{new_run_dir(spark, 'churn_score_export')}/churn_scores.csv")
+    return export_scores(p, fit_model(p), f"{new_run_dir(spark, 'churn_score_export')}/churn_scores.csv")
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,4 +233,4 @@ def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             "rank int, customer_id bigint, churn_score double, recency int, frequency bigint, "
             "monetary decimal(22,2), sessions_30 bigint",
         )
-    return ops.at_risk_customers(_scored(p, _fit(p)))
+    return ops.at_risk_customers(scored_rows(p, fit_model(p)))

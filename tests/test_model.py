@@ -76,7 +76,7 @@ def prepared(spark, sf_dir):
 
 
 def test_fit_reaches_the_minimum(spark, prepared):
-    fitted = model._fit(prepared)
+    fitted = model.fit_model(prepared)
     cols = [f"_x{i}" for i in range(len(prepared.feature_columns))]
     train = (
         prepared.design.where("NOT is_test")
@@ -93,23 +93,23 @@ def test_fit_reaches_the_minimum(spark, prepared):
 
 
 def test_metrics_recomputed(spark, prepared):
-    fitted = model._fit(prepared)
-    held = model._holdout(prepared, fitted).select("churn_label", "proba", "pred").toPandas()
-    acc = ops.accuracy(model._holdout(prepared, fitted)).first()
+    fitted = model.fit_model(prepared)
+    held = model.holdout_predictions(prepared, fitted).select("churn_label", "proba", "pred").toPandas()
+    acc = ops.accuracy(model.holdout_predictions(prepared, fitted)).first()
     assert acc.n_test == len(held)
     assert math.isclose(acc.accuracy, float((held.pred == held.churn_label).mean()))
     pos = held.proba[held.churn_label == 1].to_numpy()
     neg = held.proba[held.churn_label == 0].to_numpy()
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
-    assert math.isclose(ops.roc_auc(model._holdout(prepared, fitted)), wins / (len(pos) * len(neg)), rel_tol=1e-9)
+    assert math.isclose(ops.roc_auc(model.holdout_predictions(prepared, fitted)), wins / (len(pos) * len(neg)), rel_tol=1e-9)
 
 
 def test_top_coefficients_and_at_risk(spark, prepared):
-    fitted = model._fit(prepared)
+    fitted = model.fit_model(prepared)
     top = ops.top_coefficients(fitted, spark).collect()
     mags = sorted((abs(w) for w in fitted.weights), reverse=True)[:12]
     assert [abs(r.coef) for r in top] == mags
-    scored = model._scored(prepared, fitted)
+    scored = model.scored_rows(prepared, fitted)
     risk = ops.at_risk_customers(scored).collect()
     expected = (
         scored.where("churn_score >= 0.7").orderBy("churn_score", ascending=False).limit(200).count()
