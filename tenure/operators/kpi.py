@@ -55,25 +55,27 @@ def _churn_pct():
 def kpi_summary(scoped: Scoped, days: int = CHURN_DAYS) -> DataFrame:
     """One row: total_customers, active_customers, gmv_total, churn_rate_pct.
 
-    Orders are rolled up once per customer (last date, GMV); active buyers,
-    GMV and the as-of date come from that rollup as scalar subqueries, and
-    the label needs one left join of the selected customers to it.
+    One pass: orders are rolled up per customer (last date, GMV) and joined
+    to the selected customers counted per id, both one row per id and both
+    partitioned by it. Repeated customer rows weigh the churn rate by their
+    count, as a mean over rows would. Only the as-of date is a scalar
+    subquery, over the same rollup.
     """
     rollup = scoped.per_customer_orders(
         F.max("order_date").alias("last_order_date"), F.sum("gmv").alias("gmv")
     )
     end = F.lit(scoped.end)
     as_of = F.coalesce(F.least(end, rollup.agg(F.max("last_order_date")).scalar()), end)
-    active = rollup.agg(F.count(F.lit(1))).scalar()
-    gmv = rollup.agg(F.coalesce(F.sum("gmv"), F.lit(0).cast("decimal(22,2)"))).scalar()
-    labelled = scoped.customers.select("customer_id").join(
-        rollup.select("customer_id", "last_order_date"), "customer_id", "left"
-    ).withColumn("churn_label", is_churned(days_since(as_of, F.col("last_order_date")), days))
-    return labelled.agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        active.cast("bigint").alias("active_customers"),
-        gmv.cast("decimal(22,2)").alias("gmv_total"),
-        _churn_pct().alias("churn_rate_pct"),
+    per_id = scoped.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    joined = per_id.join(rollup, "customer_id", "left").withColumn(
+        "churn_label", is_churned(days_since(as_of, F.col("last_order_date")), days)
+    )
+    churned_rows = F.sum(F.col("rows") * F.col("churn_label"))
+    return joined.agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.count("last_order_date").alias("active_customers"),
+        F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(22,2)").alias("gmv_total"),
+        F.coalesce(churned_rows / F.sum("rows") * 100.0, F.lit(0.0)).alias("churn_rate_pct"),
     )
 
 

@@ -52,9 +52,13 @@ def resolve_window(tables: Tables, scope: Scope) -> tuple[_dt.date, _dt.date]:
     """
     if scope.start is not None and scope.end is not None:
         return scope.start, scope.end
-    row = default_window(tables.purchases, tables.customers).first()
-    start = scope.start if scope.start is not None else row["start_date"]
-    end = scope.end if scope.end is not None else row["end_date"]
+    lo, hi = tables.purchases.agg(F.min("order_date"), F.max("order_date")).first()
+    if hi is None:
+        lo, hi = tables.customers.agg(F.min("signup_date"), F.max("signup_date")).first()
+    if hi is None:
+        lo = hi = _dt.date.today()
+    start = scope.start if scope.start is not None else lo
+    end = scope.end if scope.end is not None else hi
     return start, end
 
 

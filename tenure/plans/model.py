@@ -1,10 +1,11 @@
 """Churn model jobs: features, guard, scaling, split, fit, evaluation and scoring.
 
-All model jobs share one preparation: the feature table of the scope, cut
-from its lineage once (it feeds the guard, the split, the scaler, the fit
-and the scoring), a seeded stratified split on the raw feature values, a
-population scaler fitted on all rows, and indicators for the observed
-segment values.
+All model jobs share one preparation: the feature table of the scope and
+its seeded stratified split, each written once as a reliable checkpoint
+(they feed the class counts, the guard, the scaler, the levels, the fit and
+the scoring, and a lost executor must not send all of them back to the raw
+tables), a population scaler fitted on all rows, and indicators for the
+observed segment values.
 """
 
 from __future__ import annotations
@@ -106,7 +107,8 @@ class Prepared:
 def prepare(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> Prepared:
     """Feature table, split, scaler and indicators of a scope."""
     scoped = apply_scope(read_tables(spark, data_dir), scope)
-    split = cut_lineage(feat.stratified_split(feat.feature_table(scoped)))
+    features = cut_lineage(feat.feature_table(scoped))
+    split = cut_lineage(feat.stratified_split(features))
     guard = feat.training_guard(split, scoped).first()
     imputed = feat.impute_age(split)
     scaled = feat.standardize(imputed, feat.fit_scaler(imputed))

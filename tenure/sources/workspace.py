@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,10 +32,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder.
 
     A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a cached copy, and lets later stages restart from it.
+    it, unlike a cached copy, and lets later stages restart from it. The
+    rows are kept in memory or on local disk only while the checkpoint is
+    written, so writing it does not compute them a second time.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/tenure/checkpoints")
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
