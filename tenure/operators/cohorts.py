@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.dates import calendar_months_between, month_start, year_month
-from tenure.operators.scope import Scoped, align_to_customers, backfill_signup, filter_optional
+from tenure.operators.scope import Scoped, align_to_customers, filter_optional
 
 DEFAULT_GRID_INDICES = tuple(range(24))
 
@@ -31,9 +31,17 @@ def _dated_scoped_orders(scoped: Scoped) -> DataFrame:
     return scoped.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
-def _signup_rows(scoped: Scoped) -> DataFrame:
-    """``customer_id, signup_date`` of every scoped customer row after the backfill."""
-    return backfill_signup(scoped).select("customer_id", "signup_date")
+def _dated_window_orders(scoped: Scoped) -> DataFrame:
+    """Dated window orders with a customer id; the scope's customers are applied by a later join."""
+    return scoped.window_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+
+
+# The signup backfill fills a missing signup date from the customer's first
+# scoped order. Every customer with a tagged (scoped) order therefore has a
+# signup date after the backfill, so the signup cohort of a tagged row is
+# its stored signup date or, when that is NULL, its first scoped order; the
+# rule "use the first order when no tagged row has a signup date" can never
+# apply once the backfill has run.
 
 
 def tag_orders(scoped: Scoped, by: str = "signup") -> DataFrame:
@@ -41,18 +49,18 @@ def tag_orders(scoped: Scoped, by: str = "signup") -> DataFrame:
 
     One row per scoped dated order and scoped customer row of its id, so a
     repeated customer row repeats its orders. ``by="signup"`` takes the
-    cohort from the backfilled signup date (the first order's month when no
-    tagged row has one); ``by="first_order"`` from the first scoped order.
+    cohort from the backfilled signup date; ``by="first_order"`` from the
+    first scoped order. The first order is a per-customer minimum joined
+    back, and the join to the selected customers also applies the scope.
     """
-    orders = _dated_scoped_orders(scoped).select("customer_id", "order_date")
+    orders = _dated_window_orders(scoped).select("customer_id", "order_date")
     first = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
-    tagged = orders.join(_signup_rows(scoped), "customer_id").join(first, "customer_id")
-    first_month = year_month("first_order_date")
+    customers = scoped.customers.select("customer_id", "signup_date")
+    tagged = orders.join(customers, "customer_id").join(first, "customer_id")
     if by == "first_order":
-        cohort = first_month
+        cohort = year_month("first_order_date")
     elif by == "signup":
-        use_signup = tagged.agg(F.count("signup_date") > 0).scalar()
-        cohort = F.when(use_signup, year_month("signup_date")).otherwise(first_month)
+        cohort = year_month(F.coalesce(F.col("signup_date"), F.col("first_order_date")))
     else:
         raise ValueError(f"unknown cohort definition: {by!r}")
     return tagged.select(
@@ -86,42 +94,35 @@ def cohort_index(scoped: Scoped) -> DataFrame:
     )
 
 
+def customer_months(orders: DataFrame) -> DataFrame:
+    """Distinct ``customer_id, order_month`` with the customer's ``first_month``.
+
+    The pairs are deduplicated map-side first, so each customer has at most
+    one row per month before the window by customer; no customer can fill
+    a window partition, however many orders it has.
+    """
+    pairs = orders.select("customer_id", month_start("order_date").alias("order_month")).distinct()
+    return pairs.withColumn(
+        "first_month", F.min("order_month").over(Window.partitionBy("customer_id"))
+    )
+
+
 def signup_cohort_members(scoped: Scoped) -> DataFrame:
     """Distinct ``customer_id, cohort_month, cohort_idx`` of the signup grid.
 
-    Built from distinct (customer, order month) pairs joined to distinct
-    (customer, signup month) pairs, so each output row is unique and a cell
-    count is a plain count.
+    Distinct (customer, order month) pairs are joined to distinct
+    (customer, signup month) pairs of the selected customers, so each output
+    row is unique and a cell count is a plain count.
     """
-    pairs = (
-        _dated_scoped_orders(scoped)
-        .select("customer_id", month_start("order_date").alias("order_month"))
-        .distinct()
-    )
-    first = pairs.groupBy("customer_id").agg(F.min("order_month").alias("first_month"))
-    signups = _signup_rows(scoped).select("customer_id", month_start("signup_date").alias("signup_month"))
-    use_signup = (
-        signups.join(first.select("customer_id"), "customer_id", "left_semi")
-        .agg(F.count("signup_month") > 0)
-        .scalar()
-    )
-    cohorts = (
-        signups.join(first, "customer_id")
-        .select(
-            "customer_id",
-            F.when(use_signup, F.col("signup_month")).otherwise(F.col("first_month")).alias("cohort_start"),
-        )
-        .distinct()
-    )
-    return (
-        pairs.join(first, "customer_id")
-        .join(cohorts, "customer_id")
-        .select(
-            "customer_id",
-            year_month("cohort_start").alias("cohort_month"),
-            calendar_months_between("order_month", "first_month").cast("int").alias("cohort_idx"),
-        )
-    )
+    months = customer_months(_dated_window_orders(scoped))
+    signups = scoped.customers.select(
+        "customer_id", month_start("signup_date").alias("signup_month")
+    ).distinct()
+    return months.join(signups, "customer_id").select(
+        "customer_id",
+        year_month(F.coalesce(F.col("signup_month"), F.col("first_month"))).alias("cohort_month"),
+        calendar_months_between("order_month", "first_month").cast("int").alias("cohort_idx"),
+    ).distinct()
 
 
 def cohort_active_users(scoped: Scoped) -> DataFrame:
@@ -204,16 +205,11 @@ def first_order_cells(orders: DataFrame) -> DataFrame:
     without a date gives a NULL index (and a NULL cohort when the customer
     has no dated order). NULL customer ids are dropped.
     """
-    pairs = (
-        orders.where(F.col("customer_id").isNotNull())
-        .select("customer_id", month_start("order_date").alias("order_month"))
-        .distinct()
-    )
-    first = pairs.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
-    return pairs.join(first, "customer_id").select(
+    months = customer_months(orders.where(F.col("customer_id").isNotNull()))
+    return months.select(
         "customer_id",
-        "cohort_month",
-        calendar_months_between("order_month", "cohort_month").cast("int").alias("cohort_idx"),
+        F.col("first_month").alias("cohort_month"),
+        calendar_months_between("order_month", "first_month").cast("int").alias("cohort_idx"),
     )
 
 
