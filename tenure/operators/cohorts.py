@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.dates import calendar_months_between, month_start, year_month
-from tenure.operators.scope import Scoped, align_to_customers, filter_optional
+from tenure.operators.scope import Scoped, filter_optional, keep_selected
 
 DEFAULT_GRID_INDICES = tuple(range(24))
 
@@ -225,9 +225,15 @@ def first_order_cohorts(orders: DataFrame) -> DataFrame:
 def first_order_cohorts_filtered(
     orders: DataFrame, customers: DataFrame, city_tier: str | None = None, acq_channel: str | None = None
 ) -> DataFrame:
-    """First-order cohorts over orders of known customers matching the optional filters."""
-    kept = align_to_customers(orders, filter_optional(customers, city_tier, acq_channel))
-    return first_order_cohorts(kept)
+    """First-order cohorts over orders of known customers matching the optional filters.
+
+    Whether an order is kept depends only on its customer, so cells are
+    built from all orders and the matching customers are applied to the
+    distinct cells, after the orders have been reduced.
+    """
+    cells = first_order_cells(orders)
+    kept = keep_selected(cells, filter_optional(customers, city_tier, acq_channel))
+    return kept.groupBy("cohort_month", "cohort_idx").agg(F.count(F.lit(1)).alias("active_users"))
 
 
 def approx_first_order_cohorts(orders: DataFrame, rsd: float = 0.01) -> DataFrame:

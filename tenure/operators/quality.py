@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenure.operators.scope import selected_ids
 from tenure.schema import Tables
 
 # Columns the warehouse schema declares NOT NULL, by table.
@@ -73,16 +74,22 @@ def check_primary_keys(t: Tables) -> DataFrame:
 def orphan_counts(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """``customer_id, n`` of fact rows whose non-null customer id no customer holds.
 
-    Facts are counted per customer before the anti join, so a heavy customer
-    is one row by the time it meets the customers side.
+    Facts are counted per customer before they meet the customers side, so
+    a heavy customer is one row by then. The match is a left join to the
+    distinct known ids and a NULL test, which the optimizer keeps above the
+    aggregate (an anti join on the grouping key would be moved beneath it).
     """
     per_customer = (
         facts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    return per_customer.join(known, "customer_id", "left_anti")
+    known = selected_ids(customers).withColumn("_known", F.lit(True))
+    return (
+        per_customer.join(known, "customer_id", "left")
+        .where(F.col("_known").isNull())
+        .select("customer_id", "n")
+    )
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:

@@ -134,6 +134,23 @@ def align_to_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return facts.join(ids, "customer_id", "left_semi").select(*facts.columns)
 
 
+def selected_ids(customers: DataFrame) -> DataFrame:
+    """Distinct non-null customer ids of ``customers``, one row each."""
+    return customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+
+
+def keep_selected(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of a per-customer table whose customer is among ``customers``.
+
+    An inner join to the distinct selected ids rather than a semi join: the
+    optimizer moves a semi join on the grouping key beneath the aggregate,
+    which would shuffle every fact row, a heavy customer's included, before
+    it is reduced. Joined this way, the facts are reduced map-side first
+    and both join sides hold one row per customer.
+    """
+    return per_customer.join(selected_ids(customers), "customer_id")
+
+
 @dataclass(frozen=True)
 class Scoped:
     """The tables of one resolved scope.
@@ -155,13 +172,13 @@ class Scoped:
     def per_customer_orders(self, *aggs: Column) -> DataFrame:
         """Per-customer aggregates of the scoped orders, ``customer_id`` first.
 
-        Orders are aggregated per customer before the semi join: a hot
-        customer is reduced map-side and the join sees one row per id. The
-        result equals aggregating the semi-joined orders, since the join key
-        is the group key.
+        Orders are aggregated per customer before they meet the selected
+        customers: a hot customer is reduced map-side and the join sees one
+        row per id. The result equals aggregating the scoped orders, since
+        the join key is the group key.
         """
         per_customer = self.window_orders.groupBy("customer_id").agg(*aggs)
-        return align_to_customers(per_customer, self.customers)
+        return keep_selected(per_customer, self.customers)
 
     def last_orders(self) -> DataFrame:
         """``customer_id, last_order_date`` per customer with a scoped order."""

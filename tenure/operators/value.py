@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenure.operators.scope import Scoped, align_to_customers, filter_optional
+from tenure.operators.scope import Scoped, filter_optional, keep_selected
 from tenure.schema import SESSION_LOOKBACK_DAYS
 
 
@@ -38,15 +38,15 @@ def session_features(scoped: Scoped, days: int = SESSION_LOOKBACK_DAYS) -> DataF
     sessions_30 counts sessions dated on or after the as-of date minus
     ``days``, later dates in the window included. minutes_30 sums minutes
     over all scoped sessions, not only the recent ones. Sessions are
-    aggregated per customer before the semi join, so the heavy test account
-    is reduced map-side.
+    aggregated per customer before they meet the selected customers, so the
+    heavy test account is reduced map-side.
     """
     since = F.date_sub(scoped.as_of(), days)
     rollup = scoped.window_sessions.groupBy("customer_id").agg(
         F.count_if(F.col("session_date") >= since).alias("sessions_30"),
         F.sum("minutes").alias("minutes_30"),
     )
-    return align_to_customers(rollup, scoped.customers).select(
+    return keep_selected(rollup, scoped.customers).select(
         "customer_id",
         F.col("sessions_30").cast("bigint").alias("sessions_30"),
         F.coalesce(F.col("minutes_30"), F.lit(0)).cast("decimal(18,2)").alias("minutes_30"),
