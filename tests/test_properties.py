@@ -86,7 +86,7 @@ texts = st.one_of(
         st.sampled_from(["", " ", "\t", "\xa0", "\u3000"]),
         st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2030, 12, 31)).map(str),
         st.sampled_from(["", " 10:11", " 9:05:07", " 23:59:59.5", "T10:00", " x"]),
-        st.sampled_from(["", " ", "\n", " "]),
+        st.sampled_from(["", " ", "\n", "\u2007"]),
     ),
     st.sampled_from(["2024-02-30", "2023-02-29", "2024-13-01", "02/01/2024", "", "  ", "N/A"]),
 )
