@@ -66,9 +66,7 @@ def segment_values(customers: DataFrame) -> DataFrame:
     """Distinct non-null tiers and channels as ``dimension, value, position``.
 
     Values are compared exactly as stored; ``position`` ranks them from 1 by
-    code point within each dimension. The window is partitioned by dimension
-    over already distinct values, so each task sees at most the distinct
-    values of one column.
+    code point within each dimension.
     """
     values = (
         customers.select(
@@ -83,8 +81,41 @@ def segment_values(customers: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    order = Window.partitionBy("dimension").orderBy(F.col("value").cast("binary"))
-    return values.withColumn("position", F.row_number().over(order).cast("int"))
+    return dense_positions(values, "dimension", "value")
+
+
+def dense_positions(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``position``: the rank from 1 of distinct ``value`` within ``group``, by code point.
+
+    An exact rank without a window over a whole group: rows are range
+    partitioned by (group, value), ranked inside each range partition, and
+    shifted by the number of rows of the same group in earlier partitions.
+    The offset table has one row per partition and group, so it is small
+    whatever the data, and every task holds one range partition.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(value).cast("binary")
+    # Range bounds come from a sample of each input partition; sorting the
+    # input first makes the sample, and so every row's partition, the same
+    # in both branches that read it.
+    ranged = (
+        df.sortWithinPartitions(F.col(group), key)
+        .repartitionByRange(n, F.col(group), key)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(key))
+    )
+    sizes = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        group,
+        (F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")).alias("_offset"),
+    )
+    return (
+        local.join(F.broadcast(offsets), ["_part", group])
+        .select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias("position"))
+    )
 
 
 def segment_filter(tiers: Sequence[str] = (), channels: Sequence[str] = ()) -> Column:

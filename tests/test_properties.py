@@ -103,3 +103,20 @@ def test_text_functions_match_reference(spark, values):
         stripped = _reference_strip(v)
         want = int(stripped) if stripped and stripped.isascii() and stripped.isdigit() and int(stripped) < 2**63 else None
         assert r.i == want
+
+
+def test_dense_positions_are_exact_ranks(spark):
+    from tenure.operators.scope import dense_positions
+
+    values = spark.range(0, 5000).select(
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("g"),
+        F.format_string("%05d", (F.col("id") * 7919) % 5000).alias("v"),
+    ).repartition(7)
+    for parts in (1, 3, 50):
+        got = dense_positions(values, "g", "v", parts).collect()
+        expected = {}
+        for g in "ab":
+            for i, v in enumerate(sorted(r.v for r in got if r.g == g)):
+                expected[(g, v)] = i + 1
+        assert len(got) == 5000
+        assert all(expected[(r.g, r.v)] == r.position for r in got)
