@@ -173,34 +173,42 @@ def stratified_split(
     features: DataFrame,
     test_size: float = TEST_SHARE,
     seed: int = SPLIT_SEED,
-    buckets: int = 1024,
+    rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Add ``is_test``: exactly ceil(test_size * n) rows, shared by class in proportion.
 
-    Each row gets a seeded 64-bit hash of its values. Rows are cut into
-    (class, hash bucket) groups; the small table of group sizes gives each
-    group its running offset within the class, and a row is held out when
-    its offset plus its rank inside the group is within the class quota.
-    The ranking window is partitioned by class and bucket, so it spreads
-    over ``2 * buckets`` tasks instead of one per class, and the choice does
-    not depend on partitioning or run.
+    Each row gets a seeded 64-bit hash of its values, and each class holds
+    out its quota of rows with the smallest hashes (ties broken by the row
+    values), so the choice does not depend on partitioning or run. To rank
+    without one task per class, rows are cut into (class, bucket) groups by
+    the top bits of the hash, enough buckets for about ``rows_per_bucket``
+    rows each; the small table of group sizes gives each group its offset
+    within the class, and a row is held out when its offset plus its rank
+    inside the group is within the quota. Buckets follow hash order, so
+    their number does not change which rows are held out.
     """
-    value_cols = [c for c in features.columns]
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
-    hashed = features.withColumn("_h", h).withColumn("_bucket", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = hashed.groupBy("churn_label", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    class_counts = {r[0]: r[1] for r in hashed.groupBy("churn_label").count().collect()}
+    value_cols = list(features.columns)
+    class_counts = {r[0]: r[1] for r in features.groupBy("churn_label").count().collect()}
     quotas = _quotas(class_counts, test_size) if class_counts else {}
+    n = sum(class_counts.values())
+    bits = max(10, math.ceil(math.log2(max(n / rows_per_bucket, 1.0))))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
+    hashed = features.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - bits))
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col("churn_label").eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota)
-    offsets = sizes.select(
-        "churn_label",
-        "_bucket",
-        (F.sum("_n").over(Window.partitionBy("churn_label").orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+    # At most 2 ** bits rows per class: bounded by construction, so broadcast.
+    offsets = (
+        hashed.groupBy("churn_label", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            "churn_label",
+            "_bucket",
+            (F.sum("_n").over(Window.partitionBy("churn_label").orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+        )
     )
     rank = F.row_number().over(
         Window.partitionBy("churn_label", "_bucket").orderBy("_h", *[F.col(c) for c in value_cols])
     )
     joined = hashed.join(F.broadcast(offsets), ["churn_label", "_bucket"], "left")
-    return joined.withColumn("is_test", (F.col("_offset") + rank) <= quota).select(*features.columns, "is_test")
+    return joined.withColumn("is_test", (F.col("_offset") + rank) <= quota).select(*value_cols, "is_test")

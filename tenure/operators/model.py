@@ -60,7 +60,7 @@ def fit_churn_model(
     names: Sequence[str] | None = None,
     label: str = "churn_label",
     max_iter: int = MAX_ITER,
-    tol: float = 1e-8,
+    tol: float = 1e-10,
 ) -> ChurnModel:
     """Fit the L2 logistic regression (C = 1) on the training rows of ``features`` columns."""
     n_train = train.count()

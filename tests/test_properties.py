@@ -120,3 +120,12 @@ def test_dense_positions_are_exact_ranks(spark):
                 expected[(g, v)] = i + 1
         assert len(got) == 5000
         assert all(expected[(r.g, r.v)] == r.position for r in got)
+
+
+def test_split_choice_does_not_depend_on_bucket_count(spark, sf_dir):
+    from tenure.operators.features import feature_table, stratified_split
+
+    rows = feature_table(apply_scope(read_tables(spark, sf_dir)))
+    coarse = stratified_split(rows, rows_per_bucket=10**9)
+    fine = stratified_split(rows, rows_per_bucket=2)
+    assert spark_rows(coarse) == spark_rows(fine)
