@@ -18,7 +18,6 @@ from tenure.operators import cohorts, kpi
 from tenure.operators import model as model_ops
 from tenure.plans import model as model_plan
 from tenure.schema import Scope
-from tenure.sources.parquet import read_tables
 from tenure.sources.workspace import new_run_dir
 
 

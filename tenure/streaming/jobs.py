@@ -23,7 +23,7 @@ from tenure.operators.churn import days_since, is_churned
 from tenure.operators.cohorts import first_order_cohorts
 from tenure.schema import PURCHASE_FEED, PURCHASES, WEB_SESSIONS
 from tenure.sources.catalog import append_rows
-from tenure.streaming.state import current_state, publish_batches, read_stream, run_keyed_rollup
+from tenure.streaming.state import current_state, read_stream, run_keyed_rollup
 
 ORDER_TOTALS = T.StructType(
     [
