@@ -12,7 +12,6 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenure.operators import scope as ops
 from tenure.operators.churn import attach_last_order as _attach_last_order
