@@ -28,6 +28,7 @@ def append_csv_by_position(
     database: str,
     table: str = "customers",
     columns: tuple[str, ...] = CUSTOMER_LOAD_COLUMNS,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """Append a headed customers CSV by column position, all rows or none.
 
@@ -35,7 +36,9 @@ def append_csv_by_position(
     ``age`` must be plain integers and ``signup_date`` an ISO date (a time of
     day is dropped). A row is bad when a non-empty field does not convert,
     its id is NULL, or its id is already in the table or on another row of
-    the file. Returns one row ``status, appended, bad_rows``.
+    the file. Returns one row ``status, appended, bad_rows``; with
+    ``rejects_path`` the bad rows are also written there, as read, with the
+    reason for each.
     """
     text = read_csv_by_position(spark, csv_path, list(columns))
     fields = {c: blank_to_null(c) for c in columns}
@@ -56,14 +59,21 @@ def append_csv_by_position(
     )
     repeated = ids.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
     checked = typed.join(existing, "customer_id", "left").join(repeated, "customer_id", "left")
-    bad = (
-        F.col("customer_id").isNull()
-        | (F.col("_t_signup_date").isNotNull() & F.col("signup_date").isNull())
-        | (F.col("_t_age").isNotNull() & F.col("age").isNull())
-        | F.col("_exists").isNotNull()
-        | F.col("_rows").isNotNull()
+    reason = (
+        F.when(F.col("_t_customer_id").isNull(), "missing customer_id")
+        .when(F.col("customer_id").isNull(), "invalid customer_id")
+        .when(F.col("_t_signup_date").isNotNull() & F.col("signup_date").isNull(), "invalid signup_date")
+        .when(F.col("_t_age").isNotNull() & F.col("age").isNull(), "invalid age")
+        .when(F.col("_exists").isNotNull(), "existing customer_id")
+        .when(F.col("_rows").isNotNull(), "repeated customer_id")
     )
+    checked = checked.withColumn("reason", reason)
+    bad = F.col("reason").isNotNull()
     counts = checked.agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
+    if rejects_path is not None and counts["bad"] > 0:
+        checked.where(bad).select(
+            *[F.col(f"_t_{c}").alias(c) for c in columns], "reason"
+        ).write.mode("errorifexists").parquet(rejects_path)
     appended = 0
     if counts["bad"] == 0 and counts["rows"] > 0:
         rows = typed.select(*columns)

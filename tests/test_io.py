@@ -37,3 +37,45 @@ def test_month_filter_prunes_partitions(spark, sf_dir):
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "2024-06-01" in plan
     assert table.count() == counts[("purchases", month)]
+
+
+def test_read_csv_files_needs_every_input(spark, sf_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    folder = new_run_dir(spark, "csv_inputs")
+    csv_files.write_csv_tables(spark, read_tables(spark, sf_dir), folder)
+    with pytest.raises(AnalysisException):
+        csv_files.read_csv_files(
+            spark, f"{folder}/customers.csv", f"{folder}/purchases.csv", f"{folder}/no_sessions_here.csv"
+        )
+    with pytest.raises(ValueError):
+        csv_files.read_csv_files(spark, f"{folder}/customers.csv", "", f"{folder}/web_sessions.csv")
+
+
+def test_all_or_nothing_append(spark, sf_dir):
+    from tenure.sources import catalog, loading
+    from tenure.sources.parquet import read_table
+
+    database = "tenure_append_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_run_dir(spark, database)}'")
+    catalog.create_tables(spark, database, replace=True)
+    # A clean export: two made-up customers, padded and with a time of day.
+    clean = new_run_dir(spark, "clean_feed")
+    spark.createDataFrame(
+        [(" 900000000001", "2025-02-01 08:00", "Tier-1", "Ads", "F", "30"), ("900000000002", "", None, None, "", "")],
+        "customer_id string, signup_date string, city_tier string, acq_channel string, gender string, age string",
+    ).coalesce(1).write.option("header", "true").csv(clean)
+    r = loading.append_csv_by_position(spark, clean, database).first()
+    assert (r.status, r.appended, r.bad_rows) == ("loaded", 2, 0)
+    assert spark.table(f"{database}.customers").count() == 2
+    # The real export re-sends known ids and carries junk: nothing may be appended.
+    feed = new_run_dir(spark, "feed")
+    csv_files.write_csv(read_table(spark, sf_dir, "customer_feed"), feed)
+    catalog.append_rows(read_table(spark, sf_dir, "customers"), database, "customers")
+    before = spark.table(f"{database}.customers").count()
+    rejects = new_run_dir(spark, "rejects")
+    r = loading.append_csv_by_position(spark, feed, database, rejects_path=rejects).first()
+    assert r.status == "failed" and r.appended == 0 and r.bad_rows > 0
+    assert spark.table(f"{database}.customers").count() == before
+    assert spark.read.parquet(rejects).count() == r.bad_rows
