@@ -118,3 +118,41 @@ def test_top_coefficients_and_at_risk(spark, prepared):
     assert all(r.churn_score >= 0.7 for r in risk)
     assert [r.rank for r in risk] == list(range(1, len(risk) + 1))
     assert all(a.churn_score >= b.churn_score for a, b in zip(risk, risk[1:]))
+
+
+def test_one_hot_brute_force(spark, sf_dir):
+    rows = model.feature_table(spark, sf_dir)
+    encoded, columns, labels = feat.one_hot(rows)
+    raw = rows.select("customer_id", "city_tier", "acq_channel").collect()
+    tiers = sorted({r.city_tier for r in raw if r.city_tier is not None}, key=lambda v: v.encode())
+    channels = sorted({r.acq_channel for r in raw if r.acq_channel is not None}, key=lambda v: v.encode())
+    assert labels == [f"city_tier_{v}" for v in tiers[1:]] + [f"acq_channel_{v}" for v in channels[1:]]
+    assert "city_tier" not in encoded.columns and "acq_channel" not in encoded.columns
+    levels = [("city_tier", v) for v in tiers[1:]] + [("acq_channel", v) for v in channels[1:]]
+    got = encoded.select(*[encoded[f"`{c}`"] for c in columns]).collect()
+    for r, g in zip(rows.select("city_tier", "acq_channel").collect(), got):
+        assert list(g) == [int(r[col] == v) for col, v in levels]
+
+
+def test_estimated_buyers_are_close(spark, sf_dir):
+    from tenure.plans import kpis
+
+    est = kpis.approx_active_customers(spark, sf_dir).first()[0]
+    exact = kpis.active_customers(spark, sf_dir).first()[0]
+    assert abs(est - exact) <= 0.02 * exact
+
+
+def test_score_export_round_trip(spark, prepared):
+    fitted = model.fit_model(prepared)
+    path = f"{model.new_run_dir(spark, 'score_export_test')}/scores.csv"
+    exported = model.export_scores(prepared, fitted, path)
+    design = prepared.design.select(*[prepared.design[f"`{c}`"] for c in prepared.feature_columns], "customer_id", "churn_label").toPandas()
+    X = design.iloc[:, : len(prepared.feature_columns)].astype(float).to_numpy()
+    expected = 1 / (1 + np.exp(-(X @ np.array(fitted.weights) + fitted.intercept)))
+    got = exported.toPandas()
+    assert len(got) == len(design)
+    assert sorted(zip(got.customer_id, got.churn_label, got.churn_score.round(12))) == sorted(
+        zip(design.customer_id, design.churn_label, expected.round(12))
+    )
+    predicted = model.holdout_predictions(prepared, fitted).select("proba", "pred").collect()
+    assert all(r.pred == int(r.proba >= 0.5) for r in predicted)
