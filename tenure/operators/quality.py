@@ -108,17 +108,15 @@ def data_quality_report(t: Tables) -> DataFrame:
 
     Checks: ``null:<column>`` for each required column; ``duplicate_key``
     (rows whose key occurs more than once); ``repeated_row`` (rows minus
-    distinct rows); ``orphan`` (rows with an unknown customer).
+    distinct rows); ``orphan`` (rows with an unknown customer). Per table,
+    the row count and every NULL count come from one aggregate; the key,
+    repeat and orphan counts are one grouped pass each.
     """
     parts = []
     for table in ("customers", "purchases", "web_sessions"):
         df = getattr(t, table)
-        rows = df.agg(F.count(F.lit(1))).scalar()
-        checks = [
-            (f"null:{c}", df.agg(F.count_if(F.col(c).isNull())).scalar())
-            for name, c in REQUIRED_COLUMNS
-            if name == table
-        ]
+        nullable = [c for name, c in REQUIRED_COLUMNS if name == table]
+        checks = [(f"null:{c}", F.col(f"null:{c}")) for c in nullable]
         for name, key in PRIMARY_KEYS:
             if name == table:
                 dupes = (
@@ -130,17 +128,29 @@ def data_quality_report(t: Tables) -> DataFrame:
                     .scalar()
                 )
                 checks.append(("duplicate_key", dupes))
-        checks.append(("repeated_row", rows - df.distinct().agg(F.count(F.lit(1))).scalar()))
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+        checks.append(("repeated_row", F.col("rows") - distinct_rows))
         if table in REFERRING_TABLES:
             checks.append(("orphan", orphan_counts(df, t.customers).agg(F.sum("n")).scalar()))
-        one = df.sparkSession.range(1)
-        parts.extend(
-            one.select(
+        counted = df.agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in nullable]
+        )
+        parts.append(
+            counted.select(
+                F.col("rows"),
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(F.lit(check).alias("check"), F.coalesce(v, F.lit(0)).cast("bigint").alias("violations"))
+                            for check, v in checks
+                        ]
+                    )
+                ).alias("c"),
+            ).select(
                 F.lit(table).alias("table_name"),
-                F.lit(check).alias("check"),
-                F.coalesce(value, F.lit(0)).cast("bigint").alias("violations"),
-                rows.cast("bigint").alias("rows"),
+                F.col("c.check").alias("check"),
+                F.col("c.violations").alias("violations"),
+                F.col("rows").cast("bigint").alias("rows"),
             )
-            for check, value in checks
         )
     return _long(parts)

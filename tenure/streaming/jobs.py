@@ -209,9 +209,11 @@ def stream_purchase_feed_load(
 
     landed = spark.read.parquet(landed_dir).drop("batch")
     existing = spark.read.parquet(existing_dir).drop("batch")
-    accepted, quarantined = feeds.split_accepted(landed, "order_id", feeds.PURCHASE_FEED_COLUMNS, existing)
-    quarantined.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    accepted.write.mode("overwrite").parquet(f"{work_dir}/accepted")
+    checked = feeds.check_feed(landed, "order_id", feeds.PURCHASE_FEED_COLUMNS, existing)
+    checked.write.mode("overwrite").parquet(f"{work_dir}/checked")
+    fixed = spark.read.parquet(f"{work_dir}/checked")
+    feeds.quarantined_rows(fixed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    feeds.accepted_rows(fixed, feeds.PURCHASE_FEED_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
     settled = spark.read.parquet(f"{work_dir}/accepted")
     run = uuid.uuid4().hex
     new_rows_dir = f"{work_dir}/to_append/{run}"
