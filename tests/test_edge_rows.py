@@ -116,3 +116,25 @@ def test_too_few_rows_to_train(tables):
     scoped = apply_scope(tables, WINDOW)
     guard = features.training_guard(features.feature_table(scoped), scoped).first()
     assert (guard.n_rows, guard.n_classes, guard.has_orders, guard.trainable) == (6, 2, True, False)
+
+
+def test_window_without_orders(tables):
+    empty = Scope(D("2023-01-01"), D("2023-12-31"))
+    scoped = apply_scope(tables, empty)
+    r = kpi.kpi_summary(scoped).first()
+    assert (r.total_customers, r.active_customers, float(r.gmv_total), r.churn_rate_pct) == (6, 0, 0.0, 100.0)
+    assert cohorts.cohort_retention(scoped).count() == 0
+    guard = features.training_guard(features.feature_table(scoped), scoped).first()
+    assert (guard.has_orders, guard.trainable) == (False, False)
+    rows = features.feature_table(scoped).collect()
+    assert {(r.recency, r.churn_label, r.frequency) for r in rows} == {(9999, 1, 0)}
+
+
+def test_missing_parquet_column_reads_as_null(spark, tmp_path):
+    from tenure.sources.parquet import read_table
+
+    spark.createDataFrame([(1, 2)], "order_id bigint, customer_id bigint").write.parquet(
+        str(tmp_path / "purchases.parquet")
+    )
+    row = read_table(spark, str(tmp_path), "purchases").first()
+    assert (row.order_id, row.customer_id, row.gmv, row.order_date) == (1, 2, None, None)
