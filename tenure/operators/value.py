@@ -32,19 +32,24 @@ def rfm_features(scoped: Scoped) -> DataFrame:
     )
 
 
-def session_features(scoped: Scoped, days: int = SESSION_LOOKBACK_DAYS) -> DataFrame:
+def session_features(
+    scoped: Scoped, days: int = SESSION_LOOKBACK_DAYS, recent_minutes_only: bool = False
+) -> DataFrame:
     """Per customer with scoped sessions: ``sessions_30, minutes_30``.
 
     sessions_30 counts sessions dated on or after the as-of date minus
     ``days``, later dates in the window included. minutes_30 sums minutes
-    over all scoped sessions, not only the recent ones. Sessions are
+    over all scoped sessions, not only the recent ones, unless
+    ``recent_minutes_only`` restricts it to the same recent sessions. Sessions are
     aggregated per customer before they meet the selected customers, so the
     heavy test account is reduced map-side.
     """
     since = F.date_sub(scoped.as_of(), days)
+    recent = F.col("session_date") >= since
+    minutes = F.when(recent, F.col("minutes")) if recent_minutes_only else F.col("minutes")
     rollup = scoped.window_sessions.groupBy("customer_id").agg(
-        F.count_if(F.col("session_date") >= since).alias("sessions_30"),
-        F.sum("minutes").alias("minutes_30"),
+        F.count_if(recent).alias("sessions_30"),
+        F.sum(minutes).alias("minutes_30"),
     )
     return keep_selected(rollup, scoped.customers).select(
         "customer_id",

@@ -104,8 +104,15 @@ class Prepared:
     trainable: bool
 
 
-def prepare(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> Prepared:
-    """Feature table, split, scaler and indicators of a scope."""
+def prepare(
+    spark: SparkSession, data_dir: str, scope: Scope | None = None, exclude: tuple[str, ...] = ()
+) -> Prepared:
+    """Feature table, split, scaler and indicators of a scope.
+
+    ``exclude`` names features to leave out of the model, such as
+    ``("z_recency",)``: the label is recency over 60 days, so a model
+    without recency shows how much the other features carry.
+    """
     scoped = apply_scope(read_tables(spark, data_dir), scope)
     features = cut_lineage(feat.feature_table(scoped))
     split = cut_lineage(feat.stratified_split(features))
@@ -114,7 +121,15 @@ def prepare(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> P
     scaled = feat.standardize(imputed, feat.fit_scaler(imputed))
     design, columns, labels = feat.one_hot(scaled)
     z = tuple(f"z_{c}" for c in feat.NUMERIC_FEATURES)
-    return Prepared(scoped, split, design, z + tuple(columns), z + tuple(labels), bool(guard["trainable"]))
+    kept = [(c, n) for c, n in zip(z + tuple(columns), z + tuple(labels)) if n not in exclude]
+    return Prepared(
+        scoped,
+        split,
+        design,
+        tuple(c for c, _ in kept),
+        tuple(n for _, n in kept),
+        bool(guard["trainable"]),
+    )
 
 
 def fit_model(p: Prepared) -> ops.ChurnModel:

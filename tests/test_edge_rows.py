@@ -138,3 +138,10 @@ def test_missing_parquet_column_reads_as_null(spark, tmp_path):
     )
     row = read_table(spark, str(tmp_path), "purchases").first()
     assert (row.order_id, row.customer_id, row.gmv, row.order_date) == (1, 2, None, None)
+
+
+def test_recent_minutes_only(tables):
+    scoped = apply_scope(tables, WINDOW)
+    whole = {r.customer_id: float(r.minutes_30) for r in value.session_features(scoped).collect()}
+    recent = {r.customer_id: float(r.minutes_30) for r in value.session_features(scoped, recent_minutes_only=True).collect()}
+    assert whole[1] == 15.0 and recent[1] == 8.0

@@ -156,3 +156,10 @@ def test_score_export_round_trip(spark, prepared):
     )
     predicted = model.holdout_predictions(prepared, fitted).select("proba", "pred").collect()
     assert all(r.pred == int(r.proba >= 0.5) for r in predicted)
+
+
+def test_model_without_recency(spark, sf_dir):
+    p = model.prepare(spark, sf_dir, exclude=("z_recency",))
+    assert "z_recency" not in p.feature_names and "z_age" in p.feature_names
+    fitted = model.fit_model(p)
+    assert len(fitted.weights) == len(p.feature_columns)
