@@ -174,41 +174,60 @@ def stratified_split(
     test_size: float = TEST_SHARE,
     seed: int = SPLIT_SEED,
     rows_per_bucket: int = 1_000_000,
+    copies_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Add ``is_test``: exactly ceil(test_size * n) rows, shared by class in proportion.
 
     Each row gets a seeded 64-bit hash of its values, and each class holds
     out its quota of rows with the smallest hashes (ties broken by the row
-    values), so the choice does not depend on partitioning or run. To rank
-    without one task per class, rows are cut into (class, bucket) groups by
-    the top bits of the hash, enough buckets for about ``rows_per_bucket``
-    rows each; the small table of group sizes gives each group its offset
-    within the class, and a row is held out when its offset plus its rank
-    inside the group is within the quota. Buckets follow hash order, so
-    their number does not change which rows are held out.
+    values), so the choice does not depend on partitioning or run.
+
+    Exact copies of a row are indistinguishable, so they are first counted
+    as one row with a multiplicity (map-side, before any shuffle). Distinct
+    rows are cut into (class, bucket) groups by the top bits of the hash,
+    enough buckets for about ``rows_per_bucket`` rows each; the small table
+    of group sizes gives each group its offset within the class, and a
+    running count inside the group gives each distinct row the number of
+    rows before it. Copies are then written back out in chunks of at most
+    ``copies_per_task``, spread over tasks, the first ones held out as the
+    quota allows. No task ranks or expands more than those bounds, however
+    many copies one row has.
     """
     value_cols = list(features.columns)
     class_counts = {r[0]: r[1] for r in features.groupBy("churn_label").count().collect()}
     quotas = _quotas(class_counts, test_size) if class_counts else {}
     n = sum(class_counts.values())
     bits = max(10, math.ceil(math.log2(max(n / rows_per_bucket, 1.0))))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
-    hashed = features.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - bits))
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col("churn_label").eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota)
+
+    distinct = features.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("_m"))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
+    hashed = distinct.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - bits))
     # At most 2 ** bits rows per class: bounded by construction, so broadcast.
     offsets = (
         hashed.groupBy("churn_label", "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_m").alias("_n"))
         .select(
             "churn_label",
             "_bucket",
             (F.sum("_n").over(Window.partitionBy("churn_label").orderBy("_bucket")) - F.col("_n")).alias("_offset"),
         )
     )
-    rank = F.row_number().over(
-        Window.partitionBy("churn_label", "_bucket").orderBy("_h", *[F.col(c) for c in value_cols])
+    earlier = Window.partitionBy("churn_label", "_bucket").orderBy("_h", *value_cols).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranked = (
+        hashed.join(F.broadcast(offsets), ["churn_label", "_bucket"], "left")
+        .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_m").over(earlier), F.lit(0)))
+        .withColumn("_tests", F.greatest(F.lit(0), F.least(F.col("_m"), quota - F.col("_start"))))
+    )
+    chunks = ranked.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_m") - 1) / copies_per_task).cast("long")))
+    ).repartition("_h", "_chunk")
+    first = F.col("_chunk") * copies_per_task
+    last = F.least(F.col("_m"), first + copies_per_task) - 1
+    return chunks.withColumn("_i", F.explode(F.sequence(first, last))).select(
+        *value_cols, (F.col("_i") < F.col("_tests")).alias("is_test")
     )
-    joined = hashed.join(F.broadcast(offsets), ["churn_label", "_bucket"], "left")
-    return joined.withColumn("is_test", (F.col("_offset") + rank) <= quota).select(*value_cols, "is_test")

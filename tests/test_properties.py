@@ -129,3 +129,22 @@ def test_split_choice_does_not_depend_on_bucket_count(spark, sf_dir):
     coarse = stratified_split(rows, rows_per_bucket=10**9)
     fine = stratified_split(rows, rows_per_bucket=2)
     assert spark_rows(coarse) == spark_rows(fine)
+
+
+def test_split_with_a_huge_group_of_copies(spark):
+    from tenure.operators.features import stratified_split
+
+    # Made-up feature rows: one row copied 3000 times next to 2000 distinct rows.
+    copies = spark.range(3000).select(F.lit(7).cast("bigint").alias("customer_id"), F.lit(1).alias("churn_label"))
+    others = spark.range(2000).select(
+        (F.col("id") + 100).alias("customer_id"), (F.col("id") % 4 == 0).cast("int").alias("churn_label")
+    )
+    rows = copies.unionByName(others)
+    split = stratified_split(rows, copies_per_task=64, rows_per_bucket=50)
+    got = split.groupBy("churn_label", "is_test").count().collect()
+    counts = {(r.churn_label, r.is_test): r[2] for r in got}
+    n1, n0 = 3000 + 500, 1500
+    assert sum(counts.values()) == 5000
+    assert counts.get((1, True), 0) + counts.get((0, True), 0) == 1250
+    assert abs(counts.get((1, True), 0) - 1250 * n1 / 5000) <= 1
+    assert spark_rows(split) == spark_rows(stratified_split(rows.repartition(3), copies_per_task=1000))
