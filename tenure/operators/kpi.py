@@ -79,6 +79,13 @@ def kpi_summary(scoped: Scoped, days: int = CHURN_DAYS) -> DataFrame:
     )
 
 
+def _same_segment(left: str, right: str):
+    """Equal tier and channel, NULL matching NULL: a segment is its stored values."""
+    return F.col(f"{left}.city_tier").eqNullSafe(F.col(f"{right}.city_tier")) & F.col(
+        f"{left}.acq_channel"
+    ).eqNullSafe(F.col(f"{right}.acq_channel"))
+
+
 def kpi_by_segment(
     customers: DataFrame,
     purchases: DataFrame,
@@ -89,9 +96,12 @@ def kpi_by_segment(
     """:func:`kpi_summary` for every (city_tier, acq_channel) pair at once.
 
     Each pair, NULLs and stored variants included, is its own segment with
-    its own as-of date. Orders are rolled up per customer first, then joined
-    to segment membership, so the work is one pass over the window's orders
-    however many segments there are.
+    its own as-of date. Orders are rolled up per customer once. Customer
+    rows then only ever meet per-customer tables on ``customer_id``; the
+    per-segment joins are between small tables: the segment totals and, for
+    the churn rate, each segment's count of rows per last-order date, which
+    is bounded by segments times calendar days. A segment holding most of
+    the customers is therefore never gathered into one task.
     """
     seg = ["city_tier", "acq_channel"]
     members = customers.where(F.col("customer_id").isNotNull()).select("customer_id", *seg)
@@ -101,34 +111,41 @@ def kpi_by_segment(
         .agg(F.max("order_date").alias("last_order_date"), F.sum("gmv").alias("gmv"))
     )
     buyers = members.select(*seg, "customer_id").distinct().join(rollup, "customer_id")
-    seg_orders = buyers.groupBy(*seg).agg(
+    per_segment = buyers.groupBy(*seg).agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("gmv").alias("gmv_total"),
         F.least(F.lit(end), F.max("last_order_date")).alias("as_of"),
     )
-    labelled = members.join(rollup.select("customer_id", "last_order_date"), "customer_id", "left")
-    seg_rows = (
-        labelled.alias("l")
-        .join(
-            seg_orders.alias("s"),
-            F.col("l.city_tier").eqNullSafe(F.col("s.city_tier"))
-            & F.col("l.acq_channel").eqNullSafe(F.col("s.acq_channel")),
-            "left",
-        )
+    by_last = (
+        members.join(rollup.select("customer_id", "last_order_date"), "customer_id", "left")
+        .groupBy(*seg, "last_order_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    churn = (
+        by_last.alias("b")
+        .join(per_segment.alias("s"), _same_segment("b", "s"), "left")
         .select(
-            F.col("l.city_tier").alias("city_tier"),
-            F.col("l.acq_channel").alias("acq_channel"),
-            F.col("l.customer_id").alias("customer_id"),
+            F.col("b.city_tier").alias("city_tier"),
+            F.col("b.acq_channel").alias("acq_channel"),
+            F.col("b.rows").alias("rows"),
             is_churned(
-                days_since(F.coalesce(F.col("s.as_of"), F.lit(end)), F.col("l.last_order_date")), days
+                days_since(F.coalesce(F.col("s.as_of"), F.lit(end)), F.col("b.last_order_date")), days
             ).alias("churn_label"),
-            F.col("s.active_customers").alias("active_customers"),
-            F.col("s.gmv_total").alias("gmv_total"),
         )
+        .groupBy(*seg)
+        .agg((F.sum(F.col("rows") * F.col("churn_label")) / F.sum("rows") * 100.0).alias("churn_rate_pct"))
+    )
+    totals = members.groupBy(*seg).agg(F.count_distinct("customer_id").alias("total_customers"))
+    joined = (
+        totals.alias("t")
+        .join(churn.alias("c"), _same_segment("t", "c"))
+        .join(per_segment.alias("s"), _same_segment("t", "s"), "left")
     )
-    return seg_rows.groupBy(*seg).agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.coalesce(F.max("active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
-        F.coalesce(F.max("gmv_total"), F.lit(0)).cast("decimal(22,2)").alias("gmv_total"),
-        _churn_pct().alias("churn_rate_pct"),
+    return joined.select(
+        F.col("t.city_tier").alias("city_tier"),
+        F.col("t.acq_channel").alias("acq_channel"),
+        F.col("t.total_customers").alias("total_customers"),
+        F.coalesce(F.col("s.active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
+        F.coalesce(F.col("s.gmv_total"), F.lit(0)).cast("decimal(22,2)").alias("gmv_total"),
+        F.coalesce(F.col("c.churn_rate_pct"), F.lit(0.0)).alias("churn_rate_pct"),
     )
