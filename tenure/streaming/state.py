@@ -7,13 +7,17 @@ attempt of the same batch left there, so a retried batch is written exactly
 once. The current state is the newest version of every key. Progress lives
 in the query's checkpoint: a stopped job restarted on the same folders
 picks up the files it has not seen, without reading any file twice.
+
+So that reading the state does not slow down as batches pile up, the
+state is written out as a snapshot (``<state_dir>_snapshots/upto=<id>``)
+once enough batches have accumulated since the last one; a read takes the
+newest snapshot and only the batches after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,21 +71,54 @@ def run_keyed_rollup(
         raise query.exception()
 
 
-def current_state(spark: SparkSession, state_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the ``<prefix>=<n>`` sub-folders of ``folder`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    numbers = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{prefix}="):
+            numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def current_state(
+    spark: SparkSession,
+    state_dir: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    snapshot_every: int = 50,
+) -> DataFrame:
     """The newest published version of every key; empty when nothing was published.
 
-    NULL keys form one key, as in the streaming aggregation.
+    Reads the newest snapshot and the batches published after it. When
+    ``snapshot_every`` or more batches follow the snapshot, the state read
+    is written as a new snapshot first. NULL keys form one key, as in the
+    streaming aggregation.
     """
-    try:
-        published = spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        ).parquet(state_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    batches = _numbered_folders(spark, state_dir, "batch")
+    if not batches:
         return spark.createDataFrame([], schema)
+    snapshots_dir = f"{state_dir}_snapshots"
+    snapshots = [n for n in _numbered_folders(spark, snapshots_dir, "upto") if n <= batches[-1]]
+    upto = snapshots[-1] if snapshots else -1
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    published = spark.read.schema(with_batch).parquet(state_dir).where(F.col("batch") > upto)
+    if upto >= 0:
+        published = published.unionByName(
+            spark.read.schema(with_batch).parquet(f"{snapshots_dir}/upto={upto}")
+        )
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = published.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("v")
-    )
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    newest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+    state = newest.select(*keys, *[F.col(f"v.{c}").cast(schema[c].dataType).alias(c) for c in values])
+    if sum(1 for b in batches if b > upto) >= snapshot_every:
+        last = batches[-1]
+        state.withColumn("batch", F.lit(last).cast("long")).write.mode("overwrite").parquet(
+            f"{snapshots_dir}/upto={last}"
+        )
+        return current_state(spark, state_dir, keys, schema, snapshot_every)
+    return state

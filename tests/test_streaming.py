@@ -66,3 +66,20 @@ def test_churn_labels_follow_the_latest_order(spark):
     assert rows[1].last_order_date == D("2024-05-02") and rows[1].as_of == D("2024-06-30")
     assert (rows[1].days_since_last_order, rows[1].churn_label) == (59, 0)
     assert (rows[2].days_since_last_order, rows[2].churn_label) == (102, 1)
+
+
+def test_state_snapshots_keep_the_answer(spark):
+    from tenure.streaming.state import current_state
+
+    run = new_run_dir(spark, "stream_test_snapshots")
+    for i, rows in enumerate([FIRST[:1], FIRST[1:], SECOND[:2], SECOND[2:]]):
+        _arrive(spark, f"{run}/source", rows)
+        jobs.stream_order_kpis(spark, f"{run}/source", f"{run}/work", max_files_per_trigger=1)
+    plain = current_state(spark, f"{run}/work/state", ["customer_id"], jobs.ORDER_TOTALS, snapshot_every=10**6)
+    snapped = current_state(spark, f"{run}/work/state", ["customer_id"], jobs.ORDER_TOTALS, snapshot_every=2)
+    again = current_state(spark, f"{run}/work/state", ["customer_id"], jobs.ORDER_TOTALS, snapshot_every=2)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(plain) == rows(snapped) == rows(again)
+    _arrive(spark, f"{run}/source", [(9, 2, D("2024-07-01"), Decimal("1.00"), 0, "COD")])
+    final = jobs.stream_order_kpis(spark, f"{run}/source", f"{run}/work").first()
+    assert (final.orders, final.active_customers, float(final.gmv_total)) == (8, 3, 78.0)
