@@ -18,6 +18,7 @@ from tenure.operators import cohorts, kpi
 from tenure.operators import model as model_ops
 from tenure.plans import model as model_plan
 from tenure.schema import Scope
+from tenure.sources.csv_files import read_csv_dir
 from tenure.sources.workspace import new_run_dir
 
 
@@ -36,9 +37,26 @@ class DashboardRun:
     scores: DataFrame | None
 
 
-def run_dashboard(spark: SparkSession, data_dir: str, scope: Scope | None = None, export_dir: str | None = None) -> DashboardRun:
-    """Compute every dashboard section for ``scope`` (default: everything)."""
-    prepared = model_plan.prepare(spark, data_dir, scope)
+def run_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope | None = None,
+    export_dir: str | None = None,
+    source: str = "parquet",
+) -> DashboardRun:
+    """Compute every dashboard section for ``scope`` (default: everything).
+
+    ``source`` is ``"parquet"`` for ``<data_dir>/<table>.parquet`` or
+    ``"csv"`` for headed CSV files ``<data_dir>/<table>.csv``, read by
+    column name; a missing CSV file is an empty table.
+    """
+    if source == "csv":
+        tables = read_csv_dir(spark, data_dir)
+    elif source == "parquet":
+        tables = None
+    else:
+        raise ValueError(f"unknown source: {source!r}")
+    prepared = model_plan.prepare(spark, data_dir, scope, tables=tables)
     scoped = prepared.scoped
     retention = cohorts.cohort_retention(scoped)
     sections = dict(

@@ -20,7 +20,7 @@ from tenure.operators import features as feat
 from tenure.operators import model as ops
 from tenure.operators.scope import Scoped, apply_scope
 from tenure.plans.scoping import SCOPE_CTES
-from tenure.schema import Scope
+from tenure.schema import Scope, Tables
 from tenure.sources.csv_files import read_csv_table, write_csv
 from tenure.sources.parquet import read_tables
 from tenure.sources.workspace import cut_lineage, new_run_dir
@@ -105,15 +105,20 @@ class Prepared:
 
 
 def prepare(
-    spark: SparkSession, data_dir: str, scope: Scope | None = None, exclude: tuple[str, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope | None = None,
+    exclude: tuple[str, ...] = (),
+    tables: Tables | None = None,
 ) -> Prepared:
     """Feature table, split, scaler and indicators of a scope.
 
     ``exclude`` names features to leave out of the model, such as
     ``("z_recency",)``: the label is recency over 60 days, so a model
-    without recency shows how much the other features carry.
+    without recency shows how much the other features carry. ``tables``
+    replaces the Parquet tables of ``data_dir`` when given.
     """
-    scoped = apply_scope(read_tables(spark, data_dir), scope)
+    scoped = apply_scope(tables or read_tables(spark, data_dir), scope)
     features = cut_lineage(feat.feature_table(scoped))
     split = cut_lineage(feat.stratified_split(features))
     guard = feat.training_guard(split, scoped).first()

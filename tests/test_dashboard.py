@@ -16,3 +16,15 @@ def test_dashboard_summary(spark, sf_dir):
     assert 0 <= row.accuracy <= 1 and 0 <= row.roc_auc <= 1
     assert row.scores_exported == spark.read.parquet(f"{sf_dir}/customers.parquet").where("customer_id IS NOT NULL").count()
     assert 0 <= row.at_risk <= 200
+
+
+def test_dashboard_from_csv_files(spark, sf_dir):
+    from tenure.sources.csv_files import write_csv_tables
+    from tenure.sources.parquet import read_tables
+    from tenure.sources.workspace import new_run_dir
+
+    folder = new_run_dir(spark, "dashboard_csv")
+    write_csv_tables(spark, read_tables(spark, sf_dir), folder)
+    from_csv = dashboard.run_dashboard(spark, folder, source="csv").kpis.first()
+    from_parquet = kpis.kpi_summary(spark, sf_dir).first()
+    assert from_csv == from_parquet
