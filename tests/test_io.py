@@ -79,3 +79,19 @@ def test_all_or_nothing_append(spark, sf_dir):
     assert r.status == "failed" and r.appended == 0 and r.bad_rows > 0
     assert spark.table(f"{database}.customers").count() == before
     assert spark.read.parquet(rejects).count() == r.bad_rows
+
+
+def test_jdbc_slices_keep_null_keys(spark, scratch_dir):
+    """An embedded, in-process Derby database: no server and no port."""
+    import uuid
+
+    from tenure.sources.jdbc import read_jdbc_table
+
+    url = f"jdbc:derby:{scratch_dir}/derby-{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i if i % 10 else None, f"row {i}") for i in range(1, 101)]
+    spark.createDataFrame(rows, "customer_id bigint, note string").write.jdbc(url, "t", properties=props)
+    back = read_jdbc_table(spark, url.replace(";create=true", ""), "t", props, "customer_id", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    got = sorted(((r[0], r[1]) for r in back.collect()), key=lambda r: r[1])
+    assert got == sorted(rows, key=lambda r: r[1])
