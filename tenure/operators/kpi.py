@@ -39,7 +39,7 @@ def approx_active_customers(scoped: Scoped, rsd: float = 0.01) -> DataFrame:
 def gmv_total(scoped: Scoped) -> DataFrame:
     """One row: GMV of the scoped orders, repeats included; 0 when none."""
     return scoped.per_customer_orders(F.sum("gmv").alias("gmv")).agg(
-        F.coalesce(F.sum("gmv"), F.lit(0).cast("decimal(22,2)")).alias("gmv_total")
+        F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(22,2)").alias("gmv_total")
     )
 
 

@@ -52,7 +52,11 @@ def check_not_null(t: Tables) -> DataFrame:
                 F.explode(
                     F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in cols])
                 ).alias("v")
-            ).select(F.lit(table).alias("table_name"), "v.column_name", F.col("v.violations").cast("bigint"))
+            ).select(
+                F.lit(table).alias("table_name"),
+                F.col("v.column_name").alias("column_name"),
+                F.col("v.violations").cast("bigint").alias("violations"),
+            )
         )
     return _long(parts)
 

@@ -41,6 +41,8 @@ def same_value(a, b) -> bool:
 
 
 def assert_same_rows(df, con, sql):
+    names = [d[0] for d in con.execute(sql).description]
+    assert df.columns == names, f"columns {df.columns} != {names}"
     got = spark_rows(df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
