@@ -145,3 +145,13 @@ def test_recent_minutes_only(tables):
     whole = {r.customer_id: float(r.minutes_30) for r in value.session_features(scoped).collect()}
     recent = {r.customer_id: float(r.minutes_30) for r in value.session_features(scoped, recent_minutes_only=True).collect()}
     assert whole[1] == 15.0 and recent[1] == 8.0
+
+
+def test_signup_by_order_month_grid(tables):
+    long = cohorts.signup_order_month_pivot(tables.purchases, tables.customers)
+    months = [D("2024-01-01"), D("2024-02-01"), D("2024-03-01")]
+    grid = {r.signup_month: [r[str(m)] for m in months] for r in cohorts.signup_order_month_grid(long, months).collect()}
+    # Customers 1, 2 and 6 signed up in January; 1 ordered in January, 2 in February.
+    assert grid[D("2024-01-01")] == [1, 1, None]
+    # Customer 4 has no signup date and ordered in March and April.
+    assert grid[None] == [None, None, 1]
