@@ -19,8 +19,8 @@ from tenure.llm.tables import kept, read_table
 
 SEED = 5
 ERROR_WIDTH = 3.0
-ROWS_PER_BLOCK = 16_384
-QUERIES_PER_STEP = 256
+ROWS_PER_BLOCK = 4096
+QUERIES_PER_STEP = 128
 
 
 def rotation(size: int) -> np.ndarray:

@@ -10,18 +10,18 @@ stops at ``length``. Neighbours without a border by then share ``length`` bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.llm.shingles import mixed
 from tenure.llm.similar import last_change, utf8
-from tenure.llm.tables import kept, read_table
+from tenure.llm.tables import kept, portions, read_table
 
 CHUNK_BYTES = 1 << 17
 INDEX_BYTES = 1 << 18
@@ -116,30 +116,45 @@ def segments(texts: list[bytes], length: int, hasher: Hasher) -> Iterator[tuple[
 
 def find_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
-    for batch in batches:
+    for batch in portions(batches):
         found = segments(utf8(batch["text"]), length, hasher)
         keys = [np.concatenate([key, key[loops.astype(bool)]]) for key, _, _, _, loops in found]
         yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(keys, pa.list_(pa.int64()))], names=["doc", "keys"])
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as zstandard frames. They are moved three times, so this pays."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in portions(batches):
+        packed = pa.array([packer.compress(t) for t in utf8(batch["text"])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc"], packed], names=["doc", "packed"])
+
+
+def unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    unpacker = zstandard.ZstdDecompressor()
+    return [unpacker.decompress(p) for p in batch["packed"].to_pylist()]
+
+
 def find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """One row for each segment whose key other segments have too."""
     hasher = Hasher()
-    for batch in batches:
-        found = segments(utf8(batch["text"]), length, hasher)
-        out: list[list[np.ndarray]] = [[], [], [], [], [], []]
-        for doc, shared, (key, *rest) in zip(batch["doc"].to_pylist(), batch["keys"], found):
+    for batch in portions(batches, 1 << 20):
+        found = segments(unpacked(batch), length, hasher)
+        out: list[list[np.ndarray]] = [[], [], [], [], [], [], []]
+        for doc, rows, shared, (key, *rest) in zip(
+            batch["doc"].to_pylist(), batch["rows"].to_pylist(), batch["keys"], found
+        ):
             wanted = np.isin(key, shared.values.to_numpy())
-            for column, values in zip(out, (np.full(len(key), doc), key, *rest)):
+            for column, values in zip(out, (np.full(len(key), doc), np.full(len(key), rows), key, *rest)):
                 column.append(values[wanted].astype(np.int64))
         arrays = [pa.array(np.concatenate(x)) for x in out]
-        yield pa.RecordBatch.from_arrays(arrays, names=["doc", "key", "first", "count", "whole", "loops"])
+        yield pa.RecordBatch.from_arrays(arrays, names=["doc", "rows", "key", "first", "count", "whole", "loops"])
 
 
 def cut_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text of the segments listed with each document."""
-    for batch in batches:
-        for doc, text, wanted in zip(batch["doc"].to_pylist(), utf8(batch["text"]), batch["wanted"].to_pylist()):
+    for batch in portions(batches, 1 << 20):
+        for doc, text, wanted in zip(batch["doc"].to_pylist(), unpacked(batch), batch["wanted"].to_pylist()):
             rows = [(doc, w["key"], w["first"], text[w["first"] : w["first"] + w["count"] + length - 1]) for w in wanted]
             arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc", "key", "first", "string"])
@@ -215,7 +230,7 @@ def search_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     """Byte ranges of each document that repeated strings cover. Rows arrive sorted by key."""
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
+    for batch in portions(batches, INDEX_BYTES):
         held.append(batch)
         size += batch["string"].nbytes
         if size >= INDEX_BYTES:
@@ -253,7 +268,7 @@ def covered(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 def hash_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the single strings of each segment, for groups too large to index together."""
     hasher = Hasher()
-    for batch in batches:
+    for batch in portions(batches, 1 << 20):
         for doc, first, string in zip(batch["doc"].to_pylist(), batch["first"].to_pylist(), batch["string"].to_pylist()):
             data = np.frombuffer(string, np.uint8)
             hasher.load(data)
@@ -267,9 +282,9 @@ def hash_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def remove_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document without the listed byte ranges."""
-    for batch in batches:
+    for batch in portions(batches, 1 << 20):
         removed, spans, rest = [], [], []
-        for text, ranges in zip(utf8(batch["text"]), batch["ranges"].to_pylist()):
+        for text, ranges in zip(unpacked(batch), batch["ranges"].to_pylist()):
             runs: list[list[int]] = []
             for begin, end in sorted((r["begin"], r["end"]) for r in ranges):
                 if runs and begin <= runs[-1][1]:
@@ -285,20 +300,25 @@ def remove_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, text, ranges) of all documents that hold repeated strings. ``texts`` has doc and text."""
+    """(doc, packed, ranges) of all documents that hold repeated strings. ``texts`` has doc and text."""
     long_enough = texts.where(F.octet_length("text") >= length)
     keys = long_enough.mapInArrow(partial(find_keys, length=length), "doc long, keys array<long>")
     keys = keys.select("doc", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     suspects = keys.join(shared, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    suspects = kept(long_enough.join(suspects, "doc"), "repeats")
+    packed = long_enough.mapInArrow(pack, "doc long, packed binary")
+    # Equal rows have the same key; they are kept once and counted.
+    suspects = packed.join(suspects, "doc").groupBy("doc").agg(
+        F.first("packed").alias("packed"), F.first("keys").alias("keys"), F.count("*").alias("rows")
+    )
+    suspects = kept(suspects, "repeats")
 
     found = suspects.mapInArrow(
-        partial(find_segments, length=length), "doc long, key long, first long, count long, whole long, loops long"
+        partial(find_segments, length=length), "doc long, rows long, key long, first long, count long, whole long, loops long"
     )
     found = kept(found, "repeats")
     distinct = found.groupBy("key", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at"), F.max("loops").alias("loops")
+        F.sum("rows").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at"), F.max("loops").alias("loops")
     )
     distinct = kept(distinct, "repeats")
     groups = distinct.groupBy("key").agg(F.count("*").alias("members"), F.max("loops").alias("loops"))
@@ -311,7 +331,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     wanted = distinct.join(groups, "key").select("key", "at.*", "members")
     wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("key", "first", "count", "members")).alias("wanted"))
     schema = "doc long, key long, first long, string binary"
-    listed = suspects.dropDuplicates(["doc"]).select("doc", "text").join(wanted, "doc")
+    listed = suspects.select("doc", "packed").join(wanted, "doc")
     crowded = F.filter("wanted", lambda w: w["members"] > GROUP_ROWS)
     usual = F.filter("wanted", lambda w: w["members"] <= GROUP_ROWS)
 
@@ -329,7 +349,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     ranges = full.unionByName(indexed).unionByName(again)
     ranges = ranges.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
-    return suspects.select("doc", "text").dropDuplicates(["doc"]).join(ranges, "doc")
+    return suspects.select("doc", "packed").join(ranges, "doc")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tenure.llm.components import components
 from tenure.llm.shingles import mixed, shingle_sets
-from tenure.llm.tables import kept, read_table
+from tenure.llm.tables import kept, portions, read_table
 
 SKETCH_BITS = 18
 SKETCH_PARTS = 16
@@ -45,7 +45,7 @@ def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
 def count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """How often each hash bucket occurs in this partition, in a few long arrays."""
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
-    for batch in batches:
+    for batch in portions(batches):
         for found in shingle_sets(utf8(batch["text"]), width):
             np.add.at(counts, (found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
     parts = [x.tobytes() for x in np.split(counts, SKETCH_PARTS)]
@@ -82,7 +82,7 @@ def describe_sets(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Size, identity and first shingles of each document's set."""
-    for batch in batches:
+    for batch in portions(batches):
         sizes, nodes, prefixes = [], [], []
         for found in shingle_sets(utf8(batch["text"]), width):
             sizes.append(len(found))
@@ -111,7 +111,7 @@ def set_key(found: np.ndarray) -> np.int64:
 
 def full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Sorted shingles and bitmap of each set. A bit tells whether an odd number of shingles fall on it."""
-    for batch in batches:
+    for batch in portions(batches):
         sets, bits = [], []
         for found in shingle_sets(utf8(batch["text"]), width):
             counts = np.bincount((found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
