@@ -15,13 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.llm.shingles import mixed
-from tenure.llm.similar import last_change, utf8
-from tenure.llm.tables import kept, portions, read_table
+from tenure.llm.tables import kept, last_change, pack, portions, read_table, unpacked, utf8
 
 CHUNK_BYTES = 1 << 17
 INDEX_BYTES = 1 << 18
@@ -122,19 +120,6 @@ def find_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(keys, pa.list_(pa.int64()))], names=["doc", "keys"])
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as zstandard frames. They are moved three times, so this pays."""
-    packer = zstandard.ZstdCompressor(level=1)
-    for batch in portions(batches):
-        packed = pa.array([packer.compress(t) for t in utf8(batch["text"])], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["doc"], packed], names=["doc", "packed"])
-
-
-def unpacked(batch: pa.RecordBatch) -> list[bytes]:
-    unpacker = zstandard.ZstdDecompressor()
-    return [unpacker.decompress(p) for p in batch["packed"].to_pylist()]
-
-
 def find_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """One row for each segment whose key other segments have too."""
     hasher = Hasher()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tenure.llm.components import components
 from tenure.llm.shingles import mixed, shingle_sets
-from tenure.llm.tables import kept, portions, read_table
+from tenure.llm.tables import kept, last_change, pack, portions, read_table, unpacked, utf8
 
 SKETCH_BITS = 18
 SKETCH_PARTS = 16
@@ -37,11 +37,6 @@ BITMAP_BITS = 1024
 BLOCK_ROWS = 2048
 
 
-def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    """The texts of an Arrow column as bytes; null is empty."""
-    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
-
-
 def count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """How often each hash bucket occurs in this partition, in a few long arrays."""
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
@@ -94,12 +89,12 @@ def describe_sets(
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
-                batch["text_key"],
+                batch["doc"],
                 pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()),
                 pa.array(prefixes, pa.list_(pa.int64())),
             ],
-            names=["doc_id", "text_key", "size", "node", "prefix"],
+            names=["doc_id", "doc", "size", "node", "prefix"],
         )
 
 
@@ -109,42 +104,64 @@ def set_key(found: np.ndarray) -> np.int64:
     return mixed(np.array([total + np.uint64(len(found))])).view(np.int64)[0]
 
 
-def full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sorted shingles and bitmap of each set. A bit tells whether an odd number of shingles fall on it."""
+def bitmaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Adds a bitmap of each set. A bit tells whether an odd number of shingles fall on it."""
     for batch in portions(batches):
-        sets, bits = [], []
-        for found in shingle_sets(utf8(batch["text"]), width):
+        bits = []
+        for found in shingle_sets(unpacked(batch), width):
             counts = np.bincount((found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
-            sets.append(found.tobytes())
             bits.append(np.packbits(counts & 1).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch["node"], batch["size"], pa.array(sets, pa.binary()), pa.array(bits, pa.binary())],
-            names=["node", "size", "shingles", "bits"],
+            [batch["node"], batch["size"], batch["packed"], pa.array(bits, pa.binary())],
+            names=["node", "size", "packed", "bits"],
         )
 
 
+def most_overlap(bits_a: np.ndarray, bits_b: np.ndarray, a, b):
+    """Upper bound of the overlap of sets of sizes ``a`` and ``b``: each differing bit takes a shingle of only one."""
+    different = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
+    return np.minimum((a + b - different) // 2, np.minimum(a, b))
+
+
 def similar(overlap, a, b, percent: int):
     """Whether the overlap is at least ``percent`` of the union, in whole numbers."""
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by exact intersection of sorted arrays."""
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow enough overlap."""
 
     @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if len(x) > len(y):
-                x, y = y, x
-            at = np.searchsorted(y, x)
-            out.append(similar(int((y[np.minimum(at, len(y) - 1)] == x).sum()), len(x), len(y), percent))
-        return pd.Series(out, dtype=bool)
+    def may_link(bits_a: pd.Series, a: pd.Series, bits_b: pd.Series, b: pd.Series) -> pd.Series:
+        rows = [np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (bits_a, bits_b)]
+        a, b = a.to_numpy(), b.to_numpy()
+        return pd.Series(similar(most_overlap(*rows, a, b), a, b, percent))
+
+    left = sets.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
+    joined = pairs.join(left, "a").join(right, "b")
+    return joined.where(may_link("bits_a", "size_a", "bits_b", "size_b")).select("a", "b")
+
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(linked("left", "right")).select("a", "b")
+def verified(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, by exact intersection of sorted arrays.
+
+    Packed texts are moved, not sets: they take a fraction of the space.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 1 << 20):
+            left, right = (unpacked(batch, column) for column in ("packed_a", "packed_b"))
+            keep = []
+            for x, y in zip(shingle_sets(left, width), shingle_sets(right, width)):
+                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+                keep.append(bool(similar(int((y[at] == x).sum()), len(x), len(y), percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left = sets.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "packed_a", "packed_b")
+    return both.mapInArrow(linked, "a long, b long")
 
 
 def open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -164,12 +181,6 @@ def open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield from pairs_of(held, percent)
 
 
-def last_change(values: np.ndarray) -> int:
-    """Where the last run of equal values begins."""
-    changes = np.flatnonzero(np.diff(values))
-    return int(changes[-1]) + 1 if len(changes) else 0
-
-
 def pairs_of(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     block, node, size, group = (rows[c].to_numpy() for c in ("block", "node", "size", "component"))
     words = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
@@ -180,8 +191,7 @@ def pairs_of(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         for i in range(begin, end - 1):
             rest = slice(i + 1, end)
             a, b = size[i], size[rest]
-            different = np.bitwise_count(words[i] ^ words[rest]).sum(axis=1, dtype=np.int64)
-            may = similar((a + b - different) // 2, a, b, percent) & (np.minimum(a, b) * 100 >= percent * np.maximum(a, b))
+            may = similar(most_overlap(words[i], words[rest], a, b), a, b, percent)
             may &= group[i] != group[rest]
             if may.any():
                 other = node[rest][may]
@@ -203,31 +213,31 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    doc = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text").alias("doc")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc, "text")
     levels = spark.sparkContext.broadcast(frequency_levels(docs, width))
 
     def described(batches):
         return describe_sets(batches, width, percent, levels.value)
 
-    schema = "doc_id long, text_key long, size long, node long, prefix array<long>"
+    schema = "doc_id long, doc long, size long, node long, prefix array<long>"
     rows = kept(texts.mapInArrow(described, schema), "similar")
     nodes = rows.where("size > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
+        F.min(F.struct("doc_id", "doc")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
     nodes = kept(nodes, "similar")
 
     tiles = shared_tiles(nodes, percent)
-    chosen = tiles.select("node").distinct().join(nodes, "node").select("node", "size", "first.doc_id", "first.text_key")
-    chosen = chosen.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_key", "_key")
-    same = texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["text_key"] == F.col("_key"))
-    sets = texts.join(chosen, same).select("node", "size", "text")
-    sets = sets.mapInArrow(partial(full_sets, width=width), "node long, size long, shingles binary, bits binary")
-    sets = kept(sets.dropDuplicates(["node"]), "similar")
-
-    edges = kept(verified(central_pairs(tiles), sets, percent), "similar")
+    chosen = tiles.select("node").distinct().join(nodes, "node").select("node", "size", "first.doc")
+    packed = texts.select("doc", "text").mapInArrow(pack, "doc long, packed binary").join(chosen, "doc")
+    sets = packed.groupBy("doc", "node", "size").agg(F.first("packed").alias("packed")).drop("doc")
+    sets = kept(sets.mapInArrow(partial(bitmaps, width=width), "node long, size long, packed binary, bits binary"), "similar")
+
+    central = kept(possible(central_pairs(tiles), sets, percent), "similar")
+    edges = kept(verified(central, sets, width, percent), "similar")
     groups = components(edges)
-    rest = kept(verified(remaining_pairs(tiles, groups, sets, percent), sets, percent), "similar")
-    groups = components(edges.unionByName(rest))
+    rest = kept(remaining_pairs(tiles, groups, sets, percent), "similar")
+    groups = components(edges.unionByName(verified(rest, sets, width, percent)))
 
     named = nodes.join(groups, "node", "left").select("node", "first.doc_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

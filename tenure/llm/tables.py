@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.sources.workspace import new_run_dir
@@ -32,3 +34,27 @@ def portions(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator
         rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
+    """The texts of an Arrow column as bytes; null is empty."""
+    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as zstandard frames. They take less room in shuffles."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in portions(batches):
+        packed = pa.array([packer.compress(t) for t in utf8(batch["text"])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc"], packed], names=["doc", "packed"])
+
+
+def unpacked(batch: pa.RecordBatch, column: str = "packed") -> list[bytes]:
+    unpacker = zstandard.ZstdDecompressor()
+    return [unpacker.decompress(p) for p in batch[column].to_pylist()]
+
+
+def last_change(values: np.ndarray) -> int:
+    """Where the last run of equal values begins."""
+    changes = np.flatnonzero(np.diff(values))
+    return int(changes[-1]) + 1 if len(changes) else 0
