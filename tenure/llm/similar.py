@@ -105,11 +105,18 @@ def set_key(found: np.ndarray) -> np.int64:
 
 
 def bitmaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Adds a bitmap of each set. A bit tells whether an odd number of shingles fall on it."""
+    """Adds a bitmap of each set. A bit tells whether an odd number of shingles fall on it.
+
+    There are ``BITMAP_BITS``, doubled until a bit has at most two shingles on
+    average, so that the bitmaps of long texts stay telling.
+    """
     for batch in portions(batches):
         bits = []
         for found in shingle_sets(unpacked(batch), width):
-            counts = np.bincount((found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+            size = BITMAP_BITS
+            while 2 * size < len(found):
+                size *= 2
+            counts = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size)
             bits.append(np.packbits(counts & 1).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["node"], batch["size"], batch["packed"], pa.array(bits, pa.binary())],
@@ -117,6 +124,13 @@ def bitmaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         )
 
 
+def bitmap_rows(bits: list[bytes], size: int) -> np.ndarray:
+    """Bitmaps as rows of ``size`` bytes; longer ones are folded, which keeps their meaning."""
+    if any(len(x) != size for x in bits):
+        bits = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), axis=0).tobytes() for x in bits]
+    return np.frombuffer(b"".join(bits), np.uint64).reshape(len(bits), -1)
+
+
 def most_overlap(bits_a: np.ndarray, bits_b: np.ndarray, a, b):
     """Upper bound of the overlap of sets of sizes ``a`` and ``b``: each differing bit takes a shingle of only one."""
     different = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
@@ -133,9 +147,13 @@ def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def may_link(bits_a: pd.Series, a: pd.Series, bits_b: pd.Series, b: pd.Series) -> pd.Series:
-        rows = [np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (bits_a, bits_b)]
-        a, b = a.to_numpy(), b.to_numpy()
-        return pd.Series(similar(most_overlap(*rows, a, b), a, b, percent))
+        sizes = np.minimum(bits_a.map(len), bits_b.map(len)).to_numpy()
+        a, b, result = a.to_numpy(), b.to_numpy(), np.zeros(len(a), bool)
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            rows = [bitmap_rows(x.iloc[own].tolist(), size) for x in (bits_a, bits_b)]
+            result[own] = similar(most_overlap(*rows, a[own], b[own]), a[own], b[own], percent)
+        return pd.Series(result)
 
     left = sets.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
     right = sets.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
@@ -183,15 +201,16 @@ def open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 
 def pairs_of(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     block, node, size, group = (rows[c].to_numpy() for c in ("block", "node", "size", "component"))
-    words = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+    bits = rows["bits"].to_pylist()
     ends = [*(np.flatnonzero(np.diff(block)) + 1), len(block)]
     found: list[tuple[np.ndarray, np.ndarray]] = []
     begin = 0
     for end in ends:
+        words = bitmap_rows(bits[begin:end], min(map(len, bits[begin:end])))
         for i in range(begin, end - 1):
             rest = slice(i + 1, end)
             a, b = size[i], size[rest]
-            may = similar(most_overlap(words[i], words[rest], a, b), a, b, percent)
+            may = similar(most_overlap(words[i - begin], words[i - begin + 1 :], a, b), a, b, percent)
             may &= group[i] != group[rest]
             if may.any():
                 other = node[rest][may]
