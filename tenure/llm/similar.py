@@ -242,12 +242,12 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     schema = "doc_id long, doc long, size long, node long, prefix array<long>"
     rows = kept(texts.mapInArrow(described, schema), "similar")
     nodes = rows.where("size > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "doc")).alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("doc_id"), F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
     )
     nodes = kept(nodes, "similar")
 
     tiles = shared_tiles(nodes, percent)
-    chosen = tiles.select("node").distinct().join(nodes, "node").select("node", "size", "first.doc")
+    chosen = tiles.select("node").distinct().join(nodes, "node").select("node", "size", "doc")
     packed = texts.select("doc", "text").mapInArrow(pack, "doc long, packed binary").join(chosen, "doc")
     sets = packed.groupBy("doc", "node", "size").agg(F.first("packed").alias("packed")).drop("doc")
     sets = kept(sets.mapInArrow(partial(bitmaps, width=width), "node long, size long, packed binary, bits binary"), "similar")
@@ -258,7 +258,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     rest = kept(remaining_pairs(tiles, groups, sets, percent), "similar")
     groups = components(edges.unionByName(verified(rest, sets, width, percent)))
 
-    named = nodes.join(groups, "node", "left").select("node", "first.doc_id", F.coalesce("component", "node").alias("component"))
+    named = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answer = kept(named.join(smallest, "component").select("node", "component_id"), "similar")
     return rows.join(answer, "node", "left").select(
