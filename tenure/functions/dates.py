@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tenure.functions.text import strip_ws
 
 # An ISO calendar date, optionally followed by a space and a time of day.
-ISO_DATE_WITH_OPTIONAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+ISO_DATE_WITH_OPTIONAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
 def iso_date(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ import datetime as dt
 
 import pytest
 
+from tenure.functions.dates import iso_date
 from tenure.operators import cohorts, features, kpi, value
 from tenure.operators.scope import apply_scope
 from tenure.schema import CUSTOMERS, PURCHASES, WEB_SESSIONS, Scope, Tables
@@ -155,3 +156,9 @@ def test_signup_by_order_month_grid(tables):
     assert grid[D("2024-01-01")] == [1, 1, None]
     # Customer 4 has no signup date and ordered in March and April.
     assert grid[None] == [None, None, 1]
+
+
+def test_times_of_day_must_exist(spark):
+    given = ["2024-01-05 23:59:59.5", "2024-01-05 7:05", "2024-01-05 24:00", "2024-01-05 99:99", "2024-01-05 10:00:60"]
+    rows = spark.createDataFrame([(s,) for s in given], "s string").select(iso_date("s").isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, True, False, False, False]
