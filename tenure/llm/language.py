@@ -40,9 +40,15 @@ def train(labelled: DataFrame) -> tuple[Network, list[str]] | None:
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
-    excerpts = usable.select("lang", F.substring("text", place, EXCERPT_CHARS).alias("excerpt")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    chosen = excerpts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXCERPTS_PER_LANGUAGE)
+    excerpts = usable.select("lang", F.substring("text", place, EXCERPT_CHARS).alias("excerpt"))
+    excerpts = excerpts.withColumn("hash", F.xxhash64("excerpt"))
+    # Hashes are spread evenly, so the smallest ones lie below a bound that the
+    # number of excerpts gives; only those are sorted, a few thousand per language.
+    share = F.least(F.lit(1.0), 4.0 * EXCERPTS_PER_LANGUAGE / F.approx_count_distinct("hash"))
+    bounds = excerpts.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("bound"))
+    low = excerpts.join(bounds, "lang").where(F.col("hash") <= F.col("bound")).select("lang", "hash", "excerpt").distinct()
+    order = Window.partitionBy("lang").orderBy("hash", "excerpt")
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXCERPTS_PER_LANGUAGE)
     rows = chosen.orderBy("lang", "place").collect()
     if not rows:
         return None
