@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.functions.dates import calendar_months_between, month_start, year_month
+from tenure.operators.joins import spread
 from tenure.operators.scope import Scoped, filter_optional, keep_selected
 
 DEFAULT_GRID_INDICES = tuple(range(24))
@@ -50,13 +51,14 @@ def tag_orders(scoped: Scoped, by: str = "signup") -> DataFrame:
     One row per scoped dated order and scoped customer row of its id, so a
     repeated customer row repeats its orders. ``by="signup"`` takes the
     cohort from the backfilled signup date; ``by="first_order"`` from the
-    first scoped order. The first order is a per-customer minimum joined
-    back, and the join to the selected customers also applies the scope.
+    first scoped order. The first order is a per-customer minimum. It is
+    joined to the selected customers, which applies the scope, and the orders
+    are then joined once, a heavy customer's in several tasks.
     """
     orders = _dated_window_orders(scoped).select("customer_id", "order_date")
     first = orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     customers = scoped.customers.select("customer_id", "signup_date")
-    tagged = orders.join(customers, "customer_id").join(first, "customer_id")
+    tagged = orders.join(spread(customers.join(first, "customer_id")), "customer_id")
     if by == "first_order":
         cohort = year_month("first_order_date")
     elif by == "signup":
@@ -239,20 +241,12 @@ def first_order_cohorts_filtered(
 def approx_first_order_cohorts(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """First-order cells with HyperLogLog++ buyer estimates.
 
-    Orders are tagged with their customer's first month by a join to a
-    per-customer minimum; the distinct count per cell is a mergeable sketch
-    instead of a shuffle of distinct pairs.
+    Orders are reduced to distinct customer months first, so no customer has
+    more rows than months; the buyers of a cell are counted by a mergeable sketch.
     """
-    dated = orders.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", month_start("order_date").alias("order_month")
-    )
-    first = dated.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
     return (
-        dated.join(first, "customer_id")
-        .groupBy(
-            "cohort_month",
-            calendar_months_between("order_month", "cohort_month").cast("int").alias("cohort_idx"),
-        )
+        first_order_cells(orders)
+        .groupBy("cohort_month", "cohort_idx")
         .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_users_est"))
     )
 

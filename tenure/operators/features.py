@@ -24,9 +24,6 @@ from tenure.schema import MIN_TRAIN_ROWS, NEVER_ORDERED_DAYS, SPLIT_SEED, TEST_S
 NUMERIC_FEATURES = ("age", "recency", "frequency", "monetary", "avg_discount", "sessions_30", "minutes_30")
 CATEGORICAL_FEATURES = ("city_tier", "acq_channel")
 
-# Most distinct levels a categorical column may one-hot into.
-MAX_LEVELS = 10_000
-
 
 def feature_table(scoped: Scoped) -> DataFrame:
     """One row per scoped customer row: label, segment, age, RFM and session features.
@@ -58,22 +55,18 @@ def feature_table(scoped: Scoped) -> DataFrame:
     )
 
 
-def category_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
+def category_levels(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of ``column`` in code-point order.
 
-    Only the distinct values reach the driver; a column with more than
-    ``max_levels`` values is refused, as it is not a usable category.
+    They name the weights of the model, which has one for each of them.
     """
     values = (
         df.select(column)
         .where(F.col(column).isNotNull())
         .distinct()
         .orderBy(F.col(column).cast("binary"))
-        .limit(max_levels + 1)
         .collect()
     )
-    if len(values) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} distinct values")
     return [r[0] for r in values]
 
 
@@ -92,7 +85,7 @@ def one_hot(
     column names and the feature names, in order.
     """
     levels = levels or {c: category_levels(df, c) for c in columns}
-    out, names, labels, taken = df, [], [], set()
+    indicators, names, labels, taken = [], [], [], set()
     for c in columns:
         for level in levels[c][1:]:
             label = f"{c}_{level}"
@@ -101,10 +94,10 @@ def one_hot(
                 n += 1
                 name = f"{label}#{n}"
             taken.add(name.lower())
-            out = out.withColumn(name, F.col(c).eqNullSafe(F.lit(level)).cast("int"))
+            indicators.append(F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name))
             names.append(name)
             labels.append(label)
-    return out.drop(*columns), names, labels
+    return df.select(*[c for c in df.columns if c not in columns], *indicators), names, labels
 
 
 def training_guard(features: DataFrame, scoped: Scoped, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 from tenure.schema import AT_RISK_LIMIT, AT_RISK_SCORE, CLASS_THRESHOLD, MAX_ITER, TOP_WEIGHTS
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots and back-ticks."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """Fitted weights, in feature order, and the intercept.
@@ -41,7 +46,7 @@ class ChurnModel:
     def margin(self) -> Column:
         expr = F.lit(self.intercept)
         for name, w in zip(self.columns, self.weights):
-            expr = expr + F.lit(w) * F.col(f"`{name}`").cast("double")
+            expr = expr + F.lit(w) * named(name).cast("double")
         return expr
 
     def probability(self) -> Column:
@@ -67,7 +72,7 @@ def fit_churn_model(
     inputs = [f"_x{i}" for i in range(len(features))]
     assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(
         train.select(
-            *[F.col(f"`{c}`").cast("double").alias(x) for c, x in zip(features, inputs)],
+            *[named(c).cast("double").alias(x) for c, x in zip(features, inputs)],
             F.col(label).cast("double").alias("_label"),
         )
     )

@@ -109,12 +109,12 @@ def _bootstrap_database(spark: SparkSession, job: str) -> str:
 
 
 def warehouse_update(spark: SparkSession, tables: Tables, database: str) -> DataFrame:
-    """Bootstrap on the update path: typed tables if absent, load, refresh customers.
+    """Bootstrap on the update path: typed tables if absent, load the empty ones, refresh customers.
 
     The refreshed customers are written as a new version of the table.
     """
     catalog.create_tables(spark, database)
-    catalog.load_tables(tables, database)
+    catalog.load_tables(tables, database, only_empty=True)
     current = catalog.read_warehouse(spark, None, database)
     refreshed = ops.backfill_churn_update(current.customers, current.purchases)
     catalog.replace_table(refreshed, database, "customers")

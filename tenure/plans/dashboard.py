@@ -13,15 +13,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenure.operators import cohorts, kpi
 from tenure.operators import model as model_ops
 from tenure.plans import model as model_plan
-from tenure.schema import Scope
+from tenure.schema import Scope, Tables
 from tenure.sources.csv_files import read_csv_dir
 from tenure.sources.workspace import new_run_dir
 
 
+# Ways besides ISO in which exported CSV files write dates.
+CSV_DATE_FORMATS = ("MM/dd/yyyy", "yyyy/MM/dd")
+
+
 @dataclass(frozen=True)
 class DashboardRun:
     """The sections of one dashboard run; model sections are None when untrainable."""
@@ -39,30 +44,33 @@ class DashboardRun:
 
 def run_dashboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     scope: Scope | None = None,
     export_dir: str | None = None,
     source: str = "parquet",
+    tables: Tables | None = None,
 ) -> DashboardRun:
     """Compute every dashboard section for ``scope`` (default: everything).
 
     ``source`` is ``"parquet"`` for ``<data_dir>/<table>.parquet`` or
     ``"csv"`` for headed CSV files ``<data_dir>/<table>.csv``, read by
-    column name; a missing CSV file is an empty table.
+    column name; a missing CSV file is an empty table, and dates may have
+    slashes. ``tables`` takes their place, such as those that a warehouse or
+    database reader returns. The grid shows every observed month.
     """
-    if source == "csv":
-        tables = read_csv_dir(spark, data_dir)
-    elif source == "parquet":
-        tables = None
-    else:
+    if tables is None and source == "csv":
+        tables = read_csv_dir(spark, data_dir, CSV_DATE_FORMATS)
+    elif source not in ("csv", "parquet"):
         raise ValueError(f"unknown source: {source!r}")
     prepared = model_plan.prepare(spark, data_dir, scope, tables=tables)
     scoped = prepared.scoped
     retention = cohorts.cohort_retention(scoped)
+    last_month = retention.agg(F.max("cohort_idx")).first()[0]
+    months = range(1 + (last_month or 0))
     sections = dict(
         kpis=kpi.kpi_summary(scoped),
         retention=retention,
-        retention_matrix=cohorts.retention_matrix(retention),
+        retention_matrix=cohorts.retention_matrix(retention, months),
         diagnostics=cohorts.cohort_diagnostics(scoped, retention),
     )
     if not prepared.trainable:

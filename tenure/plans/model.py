@@ -185,7 +185,7 @@ def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return _empty(spark, "feature string, coef double")
     model = fit_model(p)
     run_dir = new_run_dir(spark, "fit_churn_model")
-    p.features.select("customer_id", "churn_label", "is_test").write.parquet(f"{run_dir}/split")
+    p.features.write.parquet(f"{run_dir}/split")
     coefficients = model.coefficients(spark)
     coefficients.coalesce(1).write.parquet(f"{run_dir}/coefficients")
     return spark.read.parquet(f"{run_dir}/coefficients")

@@ -3,16 +3,20 @@
 CSV columns are read as text and converted by name to the declared types,
 so a file whose columns come in another order still lands in the right
 columns. An unquoted empty field is NULL and a quoted empty field ("") an
-empty string, both when writing and when reading.
+empty string, both when writing and when reading. Values may hold line breaks.
+A file is then read by one task, so tables are written in files of bounded length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenure.functions.dates import lenient_date
 from tenure.schema import TABLE_SCHEMAS, Tables
 
 # Writing: NULL is an unquoted empty field, an empty string is written quoted.
@@ -22,6 +26,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "maxRecordsPerFile": "1000000",
 }
 
 # Reading: an unquoted empty field is NULL and a quoted one the empty string;
@@ -29,11 +35,12 @@ CSV_OPTIONS = {
 NO_NULL_MARKER = "\u0000"
 
 
-def typed_by_name(text: DataFrame, schema: T.StructType) -> DataFrame:
+def typed_by_name(text: DataFrame, schema: T.StructType, date_formats: Sequence[str] = ()) -> DataFrame:
     """Declared columns taken by name from all-text columns and converted.
 
     A declared column absent from the file is NULL; extra columns are
-    dropped; a value that does not convert becomes NULL.
+    dropped; a value that does not convert becomes NULL. ``date_formats`` adds
+    Spark datetime patterns for dates that are not ISO.
     """
     present = set(text.columns)
     cols = []
@@ -41,7 +48,10 @@ def typed_by_name(text: DataFrame, schema: T.StructType) -> DataFrame:
         if f.name in present:
             value = F.col(f"`{f.name}`")
             if not isinstance(f.dataType, T.StringType):
-                value = value.try_cast(f.dataType)
+                typed = value.try_cast(f.dataType)
+                if date_formats and isinstance(f.dataType, T.DateType):
+                    typed = F.coalesce(typed, lenient_date(value, date_formats))
+                value = typed
             cols.append(value.alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -56,11 +66,15 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", NO_NULL_MARKER)
+        .option("multiLine", "true")
+        .option("escape", '"')
         .csv(path)
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, required: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType, required: bool = True, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One table from CSV, typed by column name.
 
     With ``required=False`` a missing path gives an empty table with the
@@ -72,10 +86,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, require
         if required or "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    return typed_by_name(text, schema)
+    return typed_by_name(text, schema, date_formats)
 
 
-def read_csv_dir(spark: SparkSession, folder: str) -> Tables:
+def read_csv_dir(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> Tables:
     """customers, purchases and web_sessions from ``<folder>/<name>.csv``.
 
     Each name may be a file or a folder of part files. A missing one gives
@@ -83,7 +97,7 @@ def read_csv_dir(spark: SparkSession, folder: str) -> Tables:
     """
     return Tables(
         **{
-            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, required=False)
+            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, False, date_formats)
             for name, schema in TABLE_SCHEMAS.items()
         }
     )
@@ -128,6 +142,8 @@ def read_csv_by_position(spark: SparkSession, path: str, columns: list[str]) ->
         spark.read.option("header", "true")
         .option("enforceSchema", "true")
         .option("nullValue", NO_NULL_MARKER)
+        .option("multiLine", "true")
+        .option("escape", '"')
         .schema(schema)
         .csv(path)
     )
@@ -135,4 +151,5 @@ def read_csv_by_position(spark: SparkSession, path: str, columns: list[str]) ->
 
 def read_csv_detected(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with column types detected from its values."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    reader = spark.read.option("header", "true").option("inferSchema", "true")
+    return reader.option("multiLine", "true").option("escape", '"').csv(path)

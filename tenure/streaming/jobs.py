@@ -22,7 +22,7 @@ from tenure.operators import feeds
 from tenure.operators.churn import days_since, is_churned
 from tenure.operators.cohorts import first_order_cohorts
 from tenure.schema import PURCHASE_FEED, PURCHASES, WEB_SESSIONS
-from tenure.sources.catalog import append_rows
+from tenure.sources.catalog import append_rows, replace_table
 from tenure.streaming.state import current_state, read_stream, run_keyed_rollup
 
 ORDER_TOTALS = T.StructType(
@@ -169,7 +169,8 @@ def stream_purchase_feed_load(
     so a restart never appends a row twice. The ids this load appended are
     logged before the append and never count as already existing, so files
     arriving after an earlier sitting are judged against the target as it
-    was before this load.
+    was before this load. An order appended earlier that a later file
+    contradicts is taken out of the target again.
     """
     landed_dir = f"{work_dir}/landed"
     existing_dir = f"{work_dir}/existing"
@@ -215,6 +216,9 @@ def stream_purchase_feed_load(
     feeds.quarantined_rows(fixed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     feeds.accepted_rows(fixed, feeds.PURCHASE_FEED_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
     settled = spark.read.parquet(f"{work_dir}/accepted")
+    withdrawn = own_ids().join(settled.select("order_id"), "order_id", "left_anti")
+    if not spark.table(target_name).join(withdrawn, "order_id", "left_semi").isEmpty():
+        replace_table(spark.table(target_name).join(withdrawn, "order_id", "left_anti"), database, table)
     run = uuid.uuid4().hex
     new_rows_dir = f"{work_dir}/to_append/{run}"
     settled.join(spark.table(target_name).select("order_id"), "order_id", "left_anti").write.parquet(new_rows_dir)

@@ -134,6 +134,14 @@ def test_one_hot_brute_force(spark, sf_dir):
         assert list(g) == [int(r[col] == v) for col, v in levels]
 
 
+def test_levels_may_hold_any_character(spark):
+    # Made-up channels with a back-tick, a dot and an empty one.
+    rows = [(v, i % 2) for i, v in enumerate(["", "a`b", "a.b", None, "c"] * 8)]
+    encoded, columns, labels = feat.one_hot(spark.createDataFrame(rows, "channel string, churn_label int"), ["channel"])
+    fitted = ops.fit_churn_model(encoded, columns, labels, max_iter=5)
+    assert ops.predict(fitted, encoded).where("proba BETWEEN 0 AND 1").count() == 40
+
+
 def test_estimated_buyers_are_close(spark, sf_dir):
     from tenure.plans import kpis
 
