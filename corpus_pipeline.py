@@ -32,7 +32,7 @@ def as_ids(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language."""
+    """Drops documents in none of the languages that the labelled ones are in, noise among them."""
     found = identify(docs, docs.where(~held_out()))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
 

@@ -1,11 +1,14 @@
 """Language identification by a recurrent network over bytes.
 
 The network labels every byte of a text; the mean of these labels decides. It
-is trained on excerpts of labelled documents, a bounded number per language.
+is trained on excerpts of labelled documents, a bounded number per language,
+and on noise. What it takes for noise, far more than any labelled text, is in no
+language that it has learned.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +22,10 @@ from tenure.llm.tables import read_table
 
 EXCERPTS_PER_LANGUAGE = 1000
 EXCERPT_CHARS = 150
+# Of so many excerpts one never trains the network, but shows how clean text scores.
+HELD_BACK = 11
+# A text is rejected below this part of the score that 98% of clean excerpts reach.
+LEAST_OF_CLEAN = 0.3
 WINDOWS_PER_STEP = 2048
 CHUNK_BYTES = 1 << 21
 UNKNOWN = "und"
@@ -32,8 +39,28 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, STEPS), counts
 
 
-def train(labelled: DataFrame) -> tuple[Network, list[str]] | None:
-    """A network fitted to ``labelled`` (text, lang), and its languages; None without usable rows.
+def noise(excerpts: list[str], seed: int = 13) -> list[bytes]:
+    """Texts in no language: shuffled excerpts, random bytes, symbols, and letters of scripts not in ``excerpts``."""
+    rng, known = random.Random(seed), set("".join(excerpts))
+    made = []
+    for at, text in enumerate(excerpts):
+        first = rng.randrange(0x100, 0xD000)
+        letters = [chr(c) for c in range(first, first + 64)]
+        if at % 4 == 0 or (at % 4 == 3 and not known.isdisjoint(letters)):
+            made.append("".join(rng.sample(text, len(text))).encode())
+        elif at % 4 == 1:
+            made.append(bytes(rng.choices(range(1, 256), k=EXCERPT_CHARS)))
+        elif at % 4 == 2:
+            made.append(bytes(rng.choices(range(33, 127), k=EXCERPT_CHARS)))
+        else:
+            made.append("".join(rng.choices([*letters, " "], [1] * 64 + [10], k=EXCERPT_CHARS // 2)).encode())
+    return made
+
+
+def train(labelled: DataFrame) -> tuple[Network, list[str], np.ndarray] | None:
+    """A network fitted to ``labelled`` (text, lang), its languages and the least score of each; None without usable rows.
+
+    The network has one label more than there are languages, for noise.
 
     From each language come at most ``EXCERPTS_PER_LANGUAGE`` different
     excerpts, from places and documents that a hash of the text picks.
@@ -48,16 +75,23 @@ def train(labelled: DataFrame) -> tuple[Network, list[str]] | None:
     bounds = excerpts.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("bound"))
     low = excerpts.join(bounds, "lang").where(F.col("hash") <= F.col("bound")).select("lang", "hash", "excerpt").distinct()
     order = Window.partitionBy("lang").orderBy("hash", "excerpt")
-    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXCERPTS_PER_LANGUAGE)
+    chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXCERPTS_PER_LANGUAGE * HELD_BACK // (HELD_BACK - 1))
     rows = chosen.orderBy("lang", "place").collect()
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
-    data, counts = windows([r["excerpt"].encode() for r in rows])
-    labels = np.repeat([languages.index(r["lang"]) for r in rows], counts)
-    network = Network(len(languages))
+    training = [r for r in rows if r["place"] % HELD_BACK]
+    unlike = noise([r["excerpt"] for r in training][:: len(languages)])
+    data, counts = windows([r["excerpt"].encode() for r in training] + unlike)
+    labels = np.repeat([languages.index(r["lang"]) for r in training] + [len(languages)] * len(unlike), counts)
+    network = Network(len(languages) + 1)
     network.fit(data, labels)
-    return network, languages
+    least = np.zeros(len(languages))
+    for i, language in enumerate(languages):
+        clean = [r["excerpt"].encode() for r in rows if r["lang"] == language and r["place"] % HELD_BACK == 0]
+        if clean:
+            least[i] = LEAST_OF_CLEAN * np.quantile(pooled(network, clean)[:, i], 0.02)
+    return network, languages, least
 
 
 def pooled(network: Network, texts: list[bytes]) -> np.ndarray:
@@ -78,16 +112,17 @@ def pooled(network: Network, texts: list[bytes]) -> np.ndarray:
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``docs`` with lang_pred and score, learned from ``labelled`` (text, lang).
 
-    Only the text decides, all of it. Null texts, texts without a letter, and all
-    texts if there is nothing to learn from, are ``und`` with score 0. Columns
-    named lang_pred and score are replaced; repeated rows stay.
+    Only the text decides, all of it. Texts that score far below clean ones of the
+    same language are ``und``. So are null texts, texts without a letter, and all
+    texts if there is nothing to learn from, with score 0. Columns named lang_pred
+    and score are replaced; repeated rows stay.
     """
     docs = docs.drop("lang_pred", "score")
     trained = train(labelled)
     has_letter = F.coalesce(F.col("text").rlike(HAS_LETTER), F.lit(False))
     if trained is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    network, languages = trained
+    network, languages, least = trained
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,9 +135,11 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                     end += 1
                 found.append(pooled(network, data[at:end]))
                 at = end
-            shares = np.concatenate(found) if found else np.zeros((0, len(languages)))
-            names = pa.array([languages[i] for i in shares.argmax(axis=1)], pa.string())
-            yield pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1), pa.float64())], ["lang_pred", "score"])
+            shares = np.concatenate(found) if found else np.zeros((0, len(languages) + 1))
+            shares = shares[:, :-1]
+            best, scores = shares.argmax(axis=1), shares.max(axis=1)
+            names = pa.array([languages[i] if s >= least[i] else UNKNOWN for i, s in zip(best, scores)], pa.string())
+            yield pa.StructArray.from_arrays([names, pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     result = docs.withColumn("_found", predicted("text"))
     return result.select(

@@ -49,6 +49,20 @@ def test_each_stage_takes_effect(spark, folder):
     assert all(r["max(slot)"] == r["count(1)"] - 1 for r in slots)
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, lang, 60), lang, "s", 1) for i, lang in enumerate(["en", "de"] * 400)]
+    # Made-up noise, and the first lines of the Polish and Russian classics.
+    rows += [
+        (1000, "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=600)), "en", "s", 1),
+        (1001, "## 12 %% ** a 77 $$ == ++ 99 ;; b // 00 || ~~ 12 14 ^^ " * 5, "en", "s", 1),
+        (1002, "Litwo, Ojczyzno moja! ty jesteś jak zdrowie; ile cię trzeba cenić, ten tylko się dowie, kto cię stracił.", None, "s", 1),
+        (1003, "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.", None, "s", 1),
+    ]
+    stays = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r["doc_id"] for r in stays.collect()) == list(range(800))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
