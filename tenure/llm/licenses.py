@@ -1,15 +1,18 @@
 """Finds license notices by how well they compress next to known ones.
 
-A sentence that repeats a notice, give or take some words, needs few bytes if
-the compressor may refer to that notice. The notices that save most are then
-compared with the sentence word by word.
+Words that repeat a notice, give or take some, need few bytes if the compressor
+may refer to that notice. Where a text has a telling word of a notice, as many
+words around it as the notice has are compressed, and if that saves enough,
+compared with the notice word by word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -35,14 +38,16 @@ TEMPLATES = (
 )
 
 CUE = r"(?i)licen[cs]e|copyright|permission is|redistribut"
-SENTENCE = re.compile(r"(?:[^.;\n]|[.;](?![\s]|\Z))+[.;]?")
+WORD = re.compile(r"\w+(?:\.\w+)*")
+# Words of templates that start a comparison where a text has them.
+ANCHOR = re.compile(r"licen[cs]ed?|permission|redistribut\w*")
+CLOSING = re.compile(r"[\"')]*[.:;]?")
 LEAST_SAVED = 0.3
-COMPARED = 3
 MOST_CHANGED = 0.2
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+    return WORD.findall(text.lower())
 
 
 class Notices:
@@ -51,45 +56,75 @@ class Notices:
     def __init__(self, templates=TEMPLATES) -> None:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.known = []
-        for name, text in templates:
-            content = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, words(text), zstandard.ZstdCompressor(level=3, dict_data=content)))
-
-    def best(self, block: str) -> tuple[str, float, int] | None:
-        """License, share of bytes saved and number of differing words; None if no notice is close."""
-        data = block.lower().encode()
-        alone = len(self.plain.compress(data))
-        saved = [(1 - len(given.compress(data)) / alone, i) for i, (_, _, given) in enumerate(self.known)]
-        own, close = words(block), []
-        for share, i in sorted(saved, reverse=True)[:COMPARED]:
-            name, expected, _ = self.known[i]
-            # Sentences that differ much in length differ in as many words.
-            if share >= LEAST_SAVED and abs(len(own) - len(expected)) <= MOST_CHANGED * len(expected):
-                same = sum(m.size for m in SequenceMatcher(None, own, expected, autojunk=False).get_matching_blocks())
-                changed = max(len(own), len(expected)) - same
-                if changed <= MOST_CHANGED * len(expected):
-                    close.append((changed, -share, name))
-        if not close:
-            return None
-        changed, share, name = min(close)
-        return name, -share, changed
+        self.anchors = defaultdict(list)
+        for i, (name, text) in enumerate(templates):
+            expected = words(text)
+            content = zstandard.ZstdCompressionDict(" ".join(expected).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.known.append((name, expected, zstandard.ZstdCompressor(level=3, dict_data=content)))
+            for at, word in enumerate(expected):
+                if ANCHOR.fullmatch(word):
+                    self.anchors[word].append((i, at))
+
+    def saved(self, own: list[str], known: int) -> float:
+        """Share of bytes that a known notice spares when ``own`` is compressed."""
+        data = " ".join(own).encode()
+        return 1 - len(self.known[known][2].compress(data)) / len(self.plain.compress(data))
+
+    def closest(self, own: list[str], expected: list[str]) -> tuple[int, int, int]:
+        """Begin and end of the part of ``own`` that is most like ``expected``, and the number of differing words."""
+        blocks = SequenceMatcher(None, own, expected, autojunk=False).get_matching_blocks()[:-1]
+        same, best = [0, *accumulate(b.size for b in blocks)], (0, 0, len(expected))
+        for i, first in enumerate(blocks):
+            for j in range(i, len(blocks)):
+                end = blocks[j].a + blocks[j].size
+                changed = max(end - first.a, len(expected)) - (same[j + 1] - same[i])
+                if changed < best[2]:
+                    best = first.a, end, changed
+        return best
+
+    def find(self, text: str) -> list[tuple[int, int, str, float, int]]:
+        """Begin, end, license, share of bytes saved and number of differing words of each notice, in order of place.
+
+        Only words count, so notices may run over line breaks, comment signs and
+        semicolons. Of notices that overlap, the one with most words in common stays.
+        """
+        places = [m.span() for m in WORD.finditer(text)]
+        own, found, seen = [text[a:b].lower() for a, b in places], [], set()
+        for place, word in enumerate(own):
+            for i, at in self.anchors.get(word, ()):
+                name, expected, _ = self.known[i]
+                start, spare = place - at, int(MOST_CHANGED * len(expected))
+                if (i, start) in seen:
+                    continue
+                seen.add((i, start))
+                if self.saved(own[max(start, 0) : start + len(expected)], i) < LEAST_SAVED:
+                    continue
+                first = max(start - spare, 0)
+                begin, end, changed = self.closest(own[first : start + len(expected) + spare], expected)
+                if changed <= spare:
+                    begin, end = first + begin, first + end
+                    found.append((changed - len(expected), changed, i, begin, end))
+        taken, result = set(), []
+        for _, changed, i, begin, end in sorted(found):
+            if taken.isdisjoint(range(begin, end)):
+                taken.update(range(begin, end))
+                stop = places[end - 1][1]
+                stop += len(CLOSING.match(text, stop)[0])
+                result.append((places[begin][0], stop, self.known[i][0], self.saved(own[begin:end], i), changed))
+        return sorted(result)
 
 
 def notices_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    notices, cue = Notices(), re.compile(CUE)
+    notices = Notices()
     for frame in frames:
-        rows = []
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
-            for block in SENTENCE.finditer(text):
-                if cue.search(block[0]) and (best := notices.best(block[0].strip())):
-                    rows.append((doc_id, block.start(), block.end(), *best))
+        rows = [(doc_id, *notice) for doc_id, text in zip(frame["doc_id"], frame["text"]) for notice in notices.find(text)]
         yield pd.DataFrame(rows, columns=["doc_id", "begin", "end", "license", "saved", "words_changed"])
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row for each license notice in ``docs`` (doc_id, text).
 
-    begin and end are character positions of the sentence, ``saved`` the share
+    begin and end are character positions of the notice, ``saved`` the share
     of bytes that the closest notice spares, words_changed the words that differ
     from it. Null and empty texts have none; repeated rows give repeated
     results; other columns are ignored.

@@ -156,6 +156,26 @@ def test_license_notices(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_license_notices_run_over_lines():
+    apache = """# Copyright 2020 Someone
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright notice"""
+    found = licenses.Notices().find(f"{apache}\n\n{mit}\n\n{bsd}")
+    assert [(f[2], f[4]) for f in found] == [("Apache-2.0", 0), ("MIT", 0), ("BSD", 0)]
+    text = f"{apache}\n\n{mit}\n\n{bsd}"
+    assert text[found[0][0] : found[0][1]].endswith("compliance with the License.")
+    assert text[found[2][0] : found[2][1]].endswith("are met:")
+
+
 def test_languages_are_told_apart(spark, none):
     rng = random.Random(1)
     speak = {"en": "the and of that with from".split(), "de": "der und von dass mit für".split()}
