@@ -22,32 +22,86 @@ from pyspark.sql import functions as F
 from tenure.llm.tables import read_table
 
 # Sentences that name or grant a license, as they are commonly written.
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("all-rights-reserved", "All rights reserved."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
-    ("MIT", "Released under the MIT License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction.'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("public-domain", "This work is in the public domain."),
+    ("public-domain", "This work has been released into the public domain."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    *((name, f"This program is free software: {GNU.format(full)}.") for name, full in (
+        ("GPL", "General Public License"), ("LGPL", "Lesser General Public License"),
+        ("LGPL", "Library General Public License"), ("AGPL", "Affero General Public License"),
+    )),
+    *((f"{name}-{version}", f"This program is free software: {GNU.format(full)}, either version {version} of the License, or (at your option) any later version.") for name, full, version in (
+        ("GPL", "General Public License", "2.0"), ("GPL", "General Public License", "3.0"),
+        ("LGPL", "Library General Public License", "2.0"), ("LGPL", "Lesser General Public License", "2.1"),
+        ("LGPL", "Lesser General Public License", "3.0"), ("AGPL", "Affero General Public License", "3.0"),
+    )),
+    *((name, sentence.format(full)) for name, full in (
+        ("AGPL-3.0", "GNU Affero General Public License, version 3"),
+        ("Apache-2.0", "Apache License, Version 2.0"),
+        ("BSD", "BSD License"),
+        ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+        ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+        ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+        ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+        ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+        ("CC-BY-SA-3.0", "Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+        ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+        ("EPL-2.0", "Eclipse Public License 2.0"),
+        ("GPL-2.0", "GNU General Public License, version 2"),
+        ("GPL-3.0", "GNU General Public License, version 3"),
+        ("ISC", "ISC License"),
+        ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+        ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+        ("MIT", "MIT License"),
+        ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ) for sentence in ("This work is licensed under the {}.", "Licensed under the {}.", "Released under the {}.")),
+    *((name, sentence.format(short)) for name, short in (
+        ("AGPL-3.0", "AGPL-3.0"), ("Apache-2.0", "Apache-2.0"), ("BSD", "BSD-2-Clause"), ("BSD", "BSD-3-Clause"),
+        ("BSL-1.0", "BSL-1.0"), ("CC0-1.0", "CC0-1.0"), ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+        ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"), ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"), ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+        ("CC-BY-SA-3.0", "CC BY-SA 3.0"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"), ("EPL-2.0", "EPL-2.0"), ("GPL-2.0", "GPL-2.0"),
+        ("GPL-3.0", "GPL-3.0"), ("ISC", "ISC"), ("LGPL-2.1", "LGPL-2.1"), ("LGPL-3.0", "LGPL-3.0"), ("MIT", "MIT"),
+        ("MPL-2.0", "MPL-2.0"), ("Unlicense", "Unlicense"), ("Zlib", "Zlib"),
+    ) for sentence in ("Licensed under {}.", "SPDX-License-Identifier: {}")),
 )
 
-CUE = r"(?i)licen[cs]e|copyright|permission is|redistribut"
+CUE = r"(?i)licen[cs]e|permission|redistribut|distributed under|reserved|released|domain|waived"
 WORD = re.compile(r"\w+(?:\.\w+)*")
 # Words of templates that start a comparison where a text has them.
-ANCHOR = re.compile(r"licen[cs]ed?|permission|redistribut\w*")
+ANCHOR = re.compile(r"licensed?|permission|redistribut\w*|reserved|released|domain|waived")
+# Words that tell licenses apart. A notice has the same ones as the text, no more and no fewer.
+TELLING = re.compile(
+    r"[0-9][0-9.]*|a?l?gpl|affero|apache|attribution|boost|bsd|bsl|by|cc0?|eclipse|epl|gnu|isc|lesser|library|mit|mozilla|mpl"
+    r"|nc|nd|noderiv\w*|noncommercial|sa|sharealike|unlicense|zlib"
+)
 CLOSING = re.compile(r"[\"')]*[.:;]?")
 LEAST_SAVED = 0.3
 MOST_CHANGED = 0.2
 
 
+def plain(word: str) -> str:
+    """One form of words that are written in several: license and licence, 3, 3.0 and v3."""
+    word = re.sub(r"^v(?=[0-9])|(?<=[0-9])\.0$", "", word.lower())
+    return word.replace("licence", "license")
+
+
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [plain(w) for w in WORD.findall(text)]
+
+
+def telling(own: list[str]) -> set[str]:
+    return {w for w in own if TELLING.fullmatch(w)}
 
 
 class Notices:
@@ -86,10 +140,11 @@ class Notices:
         """Begin, end, license, share of bytes saved and number of differing words of each notice, in order of place.
 
         Only words count, so notices may run over line breaks, comment signs and
-        semicolons. Of notices that overlap, the one with most words in common stays.
+        semicolons. Of notices that overlap, the one with most words in common, less the
+        differing ones, stays.
         """
         places = [m.span() for m in WORD.finditer(text)]
-        own, found, seen = [text[a:b].lower() for a, b in places], [], set()
+        own, found, seen = [plain(text[a:b]) for a, b in places], [], set()
         for place, word in enumerate(own):
             for i, at in self.anchors.get(word, ()):
                 name, expected, _ = self.known[i]
@@ -101,9 +156,9 @@ class Notices:
                     continue
                 first = max(start - spare, 0)
                 begin, end, changed = self.closest(own[first : start + len(expected) + spare], expected)
-                if changed <= spare:
-                    begin, end = first + begin, first + end
-                    found.append((changed - len(expected), changed, i, begin, end))
+                begin, end = first + begin, first + end
+                if changed <= spare and telling(own[begin:end]) == telling(expected):
+                    found.append((2 * changed - len(expected), changed, i, begin, end))
         taken, result = set(), []
         for _, changed, i, begin, end in sorted(found):
             if taken.isdisjoint(range(begin, end)):

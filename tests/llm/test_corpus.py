@@ -176,6 +176,29 @@ in the Software without restriction, including without limitation the rights"""
     assert text[found[2][0] : found[2][1]].endswith("are met:")
 
 
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("Copyright 2020 Someone. All rights reserved.", ["all-rights-reserved"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 7.", []),
+        ("// SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
+        ("Released under the MIT Licence", ["MIT"]),
+        ("Released under the Foo License", []),
+        ("She released the dogs; no seat was reserved.", []),
+    ],
+)
+def test_licenses_are_told_apart(text, wanted):
+    assert [f[2] for f in licenses.Notices().find(text)] == wanted
+
+
+def test_every_known_notice_is_found():
+    notices = licenses.Notices()
+    for name, text in licenses.TEMPLATES:
+        assert [(f[2], f[4]) for f in notices.find(f"Some words. {text} More words.")] == [(name, 0)], text
+
+
 def test_languages_are_told_apart(spark, none):
     rng = random.Random(1)
     speak = {"en": "the and of that with from".split(), "de": "der und von dass mit für".split()}
