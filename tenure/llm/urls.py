@@ -30,7 +30,7 @@ class Rule(NamedTuple):
     pattern: str  # host and start of the path, like example.org/es/
 
     def regex(self) -> re.Pattern:
-        return re.compile(r"(?s)(?:.*\.)?" + re.escape(self.pattern))
+        return re.compile(r"(?s)(?:[^/]*\.)?" + re.escape(self.pattern))
 
     def words(self) -> list[str]:
         """Words that every fitting URL has whole. A last word without an end mark may go on."""

@@ -135,6 +135,12 @@ def test_longest_url_rule_decides(spark):
     ]
 
 
+def test_url_rules_stay_inside_the_host(spark):
+    pages = [("http://mirror.net/www.example.org/es/1",), ("http://www.example.org/es/1",)]
+    judged = urls.judge_urls(spark.createDataFrame(pages, "url string")).collect()
+    assert [(r["rule"], r["verdict"]) for r in judged] == [(None, "allow"), ("example.org/es/", "block")]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 16))
