@@ -1,10 +1,11 @@
 """Allow and block rules for URLs, looked up by their rarest word.
 
 A rule names a host and the start of a path. It holds for the host and all its
-subdomains; of several rules that fit, the longest decides. Each rule waits
-under one of its words, the one that the fewest URLs contain. A URL fetches the
-rules under its own words and only those run as patterns, so the cost of a URL
-does not depend on the number of rules.
+subdomains; of several rules that fit, the longest decides. Where none fits,
+signs of unwanted sites decide: words in a row in the host or in the path. Each
+rule and sign waits under one of its words, the one that the fewest URLs contain.
+A URL fetches those under its own words and only they run as patterns, so the cost
+of a URL does not depend on the number of rules.
 """
 
 from __future__ import annotations
@@ -46,6 +47,46 @@ RULES = (
 )
 
 
+class Sign(NamedTuple):
+    """Words in a row that show what a site or page is, in capitals or not."""
+
+    part: str  # host or path
+    pattern: str  # like free-bets; the hyphen stands for any one mark
+
+    def regex(self) -> re.Pattern:
+        before = "[^/]*" if self.part == "host" else "[^/]*/.*"
+        words = "[^A-Za-z0-9/]".join(self.words())
+        return re.compile(rf"(?si){before}(?<![A-Za-z0-9]){words}(?![A-Za-z0-9])")
+
+    def words(self) -> list[str]:
+        return self.pattern.split("-")
+
+
+# Words that say enough alone in a host name, and words that do so only together.
+# Schools, clinics and news write about drugs, betting and sex in their paths, so
+# there only words count that such sites do not use for themselves.
+SIGNS = tuple(
+    Sign(part, pattern)
+    for part, patterns in (
+        (
+            "host",
+            "casino casinos poker jackpot roulette blackjack betting bets sportsbook bookmaker gambling "
+            "porn porno xxx nsfw hentai camgirls milf escorts adult-x adult-video adult-videos adult-chat "
+            "adult-dating adult-cams sex-chat sex-video sex-videos sex-cams live-sex free-sex "
+            "viagra cialis levitra tramadol pills cheap-meds cheap-drugs online-pharmacy "
+            "spam-farm spam-links spam-site link-farm warez keygen payday-loan payday-loans "
+            "adserver adservice doubleclick ads ad-server ad-track popads",
+        ),
+        (
+            "path",
+            "porn porno xxx hentai camgirls online-casino casino-bonus free-bets free-spins buy-viagra buy-cialis "
+            "cheap-viagra cheap-cialis cheap-pills keygen warez adserver payday-loan payday-loans",
+        ),
+    )
+    for pattern in patterns.split()
+)
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host (A-Z lower-cased) and path; both empty without ``://``."""
     found = URL.match(url or "")
@@ -60,16 +101,19 @@ def word_counts(urls: DataFrame, words: Sequence[str]) -> dict[str, int]:
     return {row["word"]: row["count"] for row in counts.collect()}
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "allow", signs: Sequence[Sign] = SIGNS
+) -> DataFrame:
     """``pages`` with host, path, rule and verdict of its column ``url``.
 
-    ``rule`` is null where none fits; the verdict is then ``default``. A null
-    URL or one without ``://`` has an empty host and path and fits no rule.
+    ``rule`` is null where none fits; the verdict is then ``block`` if the URL has
+    one of ``signs``, and ``default`` if not. A null URL or one without ``://`` has an empty host and path and fits no rule.
     Columns with the names of the results are replaced; repeated rows stay.
     """
-    counts = word_counts(pages, sorted({w for r in rules for w in r.words()})) if rules else {}
+    every = [*rules, *signs]
+    counts = word_counts(pages, sorted({w for r in every for w in r.words()})) if every else {}
     index = defaultdict(list)
-    for rule in sorted(rules, key=lambda r: -len(r.pattern)):
+    for rule in every:
         index[min(rule.words(), key=lambda w: (counts.get(w, 0), w), default="")].append((rule, rule.regex()))
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
@@ -77,14 +121,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "
         rows = []
         for url in urls:
             host, path = split_url(url)
+            own = re.findall(WORD, host + path)
             fits = [
                 rule
-                for word in {"", *re.findall(WORD, host + path)}
+                for word in {"", *own, *map(str.lower, own)}
                 for rule, regex in index.get(word, ())
                 if regex.match(host + path)
             ]
-            best = max(fits, key=lambda r: len(r.pattern), default=None)
-            rows.append((host, path, best and best.pattern, best.verdict if best else default))
+            best = max((f for f in fits if isinstance(f, Rule)), key=lambda r: len(r.pattern), default=None)
+            otherwise = "block" if fits else default
+            rows.append((host, path, best and best.pattern, best.verdict if best else otherwise))
         return pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"])
 
     return pages.drop("host", "path", "rule", "verdict").withColumn("_url", judged("url")).select("*", "_url.*").drop("_url")

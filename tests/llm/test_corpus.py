@@ -141,6 +141,21 @@ def test_url_rules_stay_inside_the_host(spark):
     assert [(r["rule"], r["verdict"]) for r in judged] == [(None, "allow"), ("example.org/es/", "block")]
 
 
+def test_unwanted_urls_are_blocked_where_no_rule_fits(spark):
+    wanted = {
+        "http://m.casino-win.example.com/en/1": "block",
+        "http://FREE-Bets.example.com/en/1": "block",
+        "http://shop.example.com/Online_Casino/1": "block",
+        "http://casino-win.example.com/": "block",
+        "http://casino-win.example.org/fr/1": "allow",  # a rule allows it
+        "http://adult-education.example.com/en/1": "allow",
+        "http://news.example.com/en/casino-law": "allow",
+        "http://mycasinos1.example.com/en/1": "allow",
+    }
+    judged = urls.judge_urls(spark.createDataFrame([(u,) for u in wanted], "url string")).collect()
+    assert {r["url"]: r["verdict"] for r in judged} == wanted
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 16))
