@@ -113,6 +113,15 @@ def test_benchmark_items_are_found_whole_or_nearly(spark, docs, none, rows):
     assert benchmark.contained_items(none, items).count() == 0
 
 
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    items = [(1, "Who wrote Faust?"), (2, "有朋自远方来不亦乐乎"), (3, "Faust"), (4, "who wrote")]
+    texts = [(1, "A quiz asks: who wrote Faust? Few know."), (2, "子曰学而时习之有朋自远方来不亦乐乎人不知"), (3, "Nobody wrote who Faustus was, they say.")]
+    found = benchmark.contained_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (1, 3), (1, 4), (2, 2)}
+
+
 def test_identifiers_keep_their_places(spark):
     # Made-up identifiers.
     text = "é mail a.b@c.example.org, ip 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111 phone +1 (555) 010-9999."
