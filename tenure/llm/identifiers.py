@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers have forms that can be
 matched and checked. They are the seeds of a search for others: the words left
 and right of a seed are patterns, and what else stands next to such a word is an
 instance. Patterns and instances score each other in turns. An identifier
-without a known form counts as found if the patterns on both sides score high.
+without a known form counts as found if the pattern on one side scores high and
+the other side does not speak against it: it is empty, rare, or has seeds beside
+it about as often as any word.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ CANDIDATE = r"(?:\G|(?<![\p{L}\p{N}._%+@-]))[\p{L}._%+-]*+[\p{N}@][\p{L}\p{N}._%
 TURNS = 3
 LEAST_SCORE = 0.8
 LEAST_INSTANCES = 5
+# A word speaks against an identifier if it scores below this part of the average.
+NEUTRAL_PART = 0.5
 CONTEXT_CHARS = 60
 
 
@@ -112,10 +116,16 @@ def found_by_context(texts: DataFrame, seeds: DataFrame) -> DataFrame:
                 .agg(F.greatest(F.max("seed"), F.avg(F.coalesce("confidence", F.lit(0.0)))).alias("score")),
                 "identifiers",
             )
-    good = patterns.where(F.col("confidence") >= LEAST_SCORE).select("pattern")
-    left = good.where("pattern LIKE '< _%'").select(F.substring("pattern", 3, 1 << 30).alias("left"))
-    right = good.where("pattern LIKE '> _%'").select(F.substring("pattern", 3, 1 << 30).alias("right"))
-    new = spots.where("seed = 0").join(left, "left").join(right, "right")
+    # Each side speaks for an identifier (1), against it (-1), or is neutral.
+    average = edges.agg(F.avg("seed").alias("average"))
+    judged = patterns.where("pattern NOT IN ('< ', '> ')").crossJoin(F.broadcast(average))
+    against = F.col("confidence") < F.col("average") * NEUTRAL_PART
+    judged = judged.select("pattern", F.when(F.col("confidence") >= LEAST_SCORE, 1).when(against, -1).alias("says"))
+    judged = kept(judged.where("says IS NOT NULL"), "identifiers")
+    left = judged.where("pattern LIKE '< %'").select(F.substring("pattern", 3, 1 << 30).alias("left"), F.col("says").alias("left_says"))
+    right = judged.where("pattern LIKE '> %'").select(F.substring("pattern", 3, 1 << 30).alias("right"), F.col("says").alias("right_says"))
+    new = spots.where("seed = 0").join(left, "left", "left").join(right, "right", "left")
+    new = new.where("coalesce(left_says, 0) + coalesce(right_says, 0) > 0")
     return new.select("doc", "begin", "end", F.lit(len(FORMS)).alias("rank"), F.lit("context").alias("kind"))
 
 

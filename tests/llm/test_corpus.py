@@ -131,6 +131,16 @@ def test_identifiers_keep_their_places(spark):
     assert found[2] == found[3] == []
 
 
+def test_labelled_identifiers_without_a_form_are_found(spark):
+    # Made-up identifiers.
+    texts = [f"Reach {name} by contact {name}@example.org {word} today." for name, word in zip("abcdefgh", "and or but so yet then while until".split())]
+    texts += [f"It took {n} km to get there." for n in range(20, 40)]
+    texts += ["Her contact X1234567 works on weekdays.", "Write to contact Y7654321", "They had contact 12 km away."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(texts[r["doc_id"]][s["begin"] : s["end"]]) for r in identifiers.find_identifiers(docs).collect() for s in r["found"] if s["kind"] == "context"}
+    assert found == {"X1234567", "Y7654321"}
+
+
 def test_longest_url_rule_decides(spark):
     pages = [("http://A.example.org/es/1",), ("https://example.org/en/17",), ("x://example.org/fr?q",), ("http://norg/",), ("no url",), (None,)]
     judged = urls.judge_urls(spark.createDataFrame(pages, "url string")).collect()
