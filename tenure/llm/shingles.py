@@ -28,11 +28,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and for each text the index of its first word (one more at the end)."""
+def word_hashes(texts: list[bytes], separates: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and for each text the index of its first word (one more at the end).
+
+    ``separates`` tells for each byte whether it stands between words; a space has to.
+    """
     data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
     begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
-    inside = np.flatnonzero(~_SPACE[data])
+    inside = np.flatnonzero(~separates[data])
     if not len(inside):
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     first = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
