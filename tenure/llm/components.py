@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenure.llm.tables import kept
+from tenure.llm.tables import discard, kept
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -24,15 +24,18 @@ def components(edges: DataFrame) -> DataFrame:
         step = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
         step = kept(step, "components")
         if names is None:
-            names = step.select(F.col("a").alias("node"), F.col("to").alias("component"))
+            names = kept(step.select(F.col("a").alias("node"), F.col("to").alias("component")), "components")
         else:
-            names = names.join(step, names["component"] == step["a"], "left").select(
-                "node", F.coalesce("to", "component").alias("component")
-            )
-        names = kept(names, "components")
+            renamed = names.join(step, names["component"] == step["a"], "left")
+            renamed = kept(renamed.select("node", F.coalesce("to", "component").alias("component")), "components")
+            discard(names)
+            names = renamed
         to_a = step.select("a", F.col("to").alias("new_a"))
         to_b = step.select(F.col("a").alias("b"), F.col("to").alias("new_b"))
-        edges = edges.join(to_a, "a").join(to_b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        edges = kept(edges.where("a <> b").distinct(), "components")
+        left = edges.join(to_a, "a").join(to_b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+        left = kept(left.where("a <> b").distinct(), "components")
+        discard(edges, step)
+        edges = left
         if edges.isEmpty():
+            discard(edges)
             return names

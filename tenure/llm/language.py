@@ -2,8 +2,8 @@
 
 The network labels every byte of a text; the mean of these labels decides. It
 is trained on excerpts of labelled documents, a bounded number per language,
-and on noise. What it takes for noise, far more than any labelled text, is in no
-language that it has learned.
+and on noise. What it takes for noise, far more than any labelled text of that
+length, is foreign: in no language that it has learned.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ EXCERPTS_PER_LANGUAGE = 1000
 EXCERPT_CHARS = 150
 # Of so many excerpts one never trains the network, but shows how clean text scores.
 HELD_BACK = 11
-# A text is rejected below this part of the score that 98% of clean excerpts reach.
+# A text is foreign below this part of the score that 98% of clean excerpts of its length reach.
 LEAST_OF_CLEAN = 0.3
+LENGTHS = (8, 16, 32, 64, EXCERPT_CHARS)
 WINDOWS_PER_STEP = 2048
 CHUNK_BYTES = 1 << 21
 UNKNOWN = "und"
@@ -58,7 +59,7 @@ def noise(excerpts: list[str], seed: int = 13) -> list[bytes]:
 
 
 def train(labelled: DataFrame) -> tuple[Network, list[str], np.ndarray] | None:
-    """A network fitted to ``labelled`` (text, lang), its languages and the least score of each; None without usable rows.
+    """A network fitted to ``labelled`` (text, lang), its languages and, for each, the least score at each of ``LENGTHS``; None without usable rows.
 
     The network has one label more than there are languages, for noise.
 
@@ -73,7 +74,8 @@ def train(labelled: DataFrame) -> tuple[Network, list[str], np.ndarray] | None:
     # number of excerpts gives; only those are sorted, a few thousand per language.
     share = F.least(F.lit(1.0), 4.0 * EXCERPTS_PER_LANGUAGE / F.approx_count_distinct("hash"))
     bounds = excerpts.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("bound"))
-    low = excerpts.join(bounds, "lang").where(F.col("hash") <= F.col("bound")).select("lang", "hash", "excerpt").distinct()
+    # One row for each language; without the hint a whole language would be shuffled into one task.
+    low = excerpts.join(F.broadcast(bounds), "lang").where(F.col("hash") <= F.col("bound")).select("lang", "hash", "excerpt").distinct()
     order = Window.partitionBy("lang").orderBy("hash", "excerpt")
     chosen = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXCERPTS_PER_LANGUAGE * HELD_BACK // (HELD_BACK - 1))
     rows = chosen.orderBy("lang", "place").collect()
@@ -86,11 +88,11 @@ def train(labelled: DataFrame) -> tuple[Network, list[str], np.ndarray] | None:
     labels = np.repeat([languages.index(r["lang"]) for r in training] + [len(languages)] * len(unlike), counts)
     network = Network(len(languages) + 1)
     network.fit(data, labels)
-    least = np.zeros(len(languages))
+    least = np.zeros((len(languages), len(LENGTHS)))
     for i, language in enumerate(languages):
         clean = [r["excerpt"].encode() for r in rows if r["lang"] == language and r["place"] % HELD_BACK == 0]
         if clean:
-            least[i] = LEAST_OF_CLEAN * np.quantile(pooled(network, clean)[:, i], 0.02)
+            least[i] = [LEAST_OF_CLEAN * np.quantile(pooled(network, [c[:n] for c in clean])[:, i], 0.02) for n in LENGTHS]
     return network, languages, least
 
 
@@ -110,21 +112,22 @@ def pooled(network: Network, texts: list[bytes]) -> np.ndarray:
 
 
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with lang_pred and score, learned from ``labelled`` (text, lang).
+    """``docs`` with lang_pred, score and foreign, learned from ``labelled`` (text, lang).
 
-    Only the text decides, all of it. Texts that score far below clean ones of the
-    same language are ``und``. So are null texts, texts without a letter, and all
-    texts if there is nothing to learn from, with score 0. Columns named lang_pred
-    and score are replaced; repeated rows stay.
+    Only the text decides, all of it. lang_pred is the likeliest language, and
+    foreign tells that the text scores far below clean ones of that language and
+    length. Null texts, texts without a letter, and all texts if there is nothing
+    to learn from are ``und`` with score 0, and foreign. Columns named like the new
+    ones are replaced; repeated rows stay.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "foreign")
     trained = train(labelled)
     has_letter = F.coalesce(F.col("text").rlike(HAS_LETTER), F.lit(False))
     if trained is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "foreign": F.lit(True)})
     network, languages, least = trained
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,foreign:boolean>")
     def predicted(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
             data, found, at = utf8(texts), [], 0
@@ -138,14 +141,16 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             shares = np.concatenate(found) if found else np.zeros((0, len(languages) + 1))
             shares = shares[:, :-1]
             best, scores = shares.argmax(axis=1), shares.max(axis=1)
-            names = pa.array([languages[i] if s >= least[i] else UNKNOWN for i, s in zip(best, scores)], pa.string())
-            yield pa.StructArray.from_arrays([names, pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            names = pa.array([languages[i] for i in best], pa.string())
+            foreign = pa.array([s < np.interp(len(t), LENGTHS, least[i]) for i, s, t in zip(best, scores, data)], pa.bool_())
+            yield pa.StructArray.from_arrays([names, pa.array(scores, pa.float64()), foreign], ["lang_pred", "score", "foreign"])
 
     result = docs.withColumn("_found", predicted("text"))
     return result.select(
         *docs.columns,
         F.when(has_letter, F.col("_found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(has_letter, F.col("_found.score")).otherwise(0.0).alias("score"),
+        (~has_letter | F.col("_found.foreign")).alias("foreign"),
     )
 
 

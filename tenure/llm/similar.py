@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 from tenure.llm.components import components
 from tenure.llm.shingles import mixed, shingle_sets
-from tenure.llm.tables import kept, last_change, pack, portions, read_table, unpacked, utf8
+from tenure.llm.tables import discard, kept, last_change, pack, portions, read_table, unpacked, utf8
 
 SKETCH_BITS = 18
 SKETCH_PARTS = 16
-BITMAP_BITS = 1024
+LEAST_BITS = 128
 BLOCK_ROWS = 2048
 
 
@@ -76,26 +76,26 @@ def prefix_length(size: int, percent: int) -> int:
 def describe_sets(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Size, identity and first shingles of each document's set."""
+    """Size, identity, first shingles and bitmap of each document's set."""
     for batch in portions(batches):
-        sizes, nodes, prefixes = [], [], []
+        sizes, nodes, prefixes, bits = [], [], [], []
         for found in shingle_sets(utf8(batch["text"]), width):
             sizes.append(len(found))
             nodes.append(int(set_key(found)))
+            bits.append(bitmap(found, percent))
             if len(found):
                 order = np.argsort(levels[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], kind="stable")
                 found = found[order[: prefix_length(len(found), percent)]]
             prefixes.append(found.view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                batch["doc"],
-                pa.array(sizes, pa.int64()),
-                pa.array(nodes, pa.int64()),
-                pa.array(prefixes, pa.list_(pa.int64())),
-            ],
-            names=["doc_id", "doc", "size", "node", "prefix"],
-        )
+        columns = [
+            batch["doc_id"],
+            batch["doc"],
+            pa.array(sizes, pa.int64()),
+            pa.array(nodes, pa.int64()),
+            pa.array(prefixes, pa.list_(pa.int64())),
+            pa.array(bits, pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "doc", "size", "node", "prefix", "bits"])
 
 
 def set_key(found: np.ndarray) -> np.int64:
@@ -104,24 +104,17 @@ def set_key(found: np.ndarray) -> np.int64:
     return mixed(np.array([total + np.uint64(len(found))])).view(np.int64)[0]
 
 
-def bitmaps(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Adds a bitmap of each set. A bit tells whether an odd number of shingles fall on it.
+def bitmap(found: np.ndarray, percent: int) -> bytes:
+    """A bitmap of a set. A bit tells whether an odd number of shingles fall on it.
 
-    There are ``BITMAP_BITS``, doubled until a bit has at most two shingles on
-    average, so that the bitmaps of long texts stay telling.
+    Unrelated sets differ in about half of the bits. The bits are doubled until
+    that is well above what sets of this size may differ by and still be similar.
     """
-    for batch in portions(batches):
-        bits = []
-        for found in shingle_sets(unpacked(batch), width):
-            size = BITMAP_BITS
-            while 2 * size < len(found):
-                size *= 2
-            counts = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size)
-            bits.append(np.packbits(counts & 1).tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch["node"], batch["size"], batch["packed"], pa.array(bits, pa.binary())],
-            names=["node", "size", "packed", "bits"],
-        )
+    size, differ = LEAST_BITS, 2 * len(found) * (100 - percent) / (100 + percent)
+    while size < 3 * differ:
+        size *= 2
+    counts = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits(counts & 1).tobytes()
 
 
 def bitmap_rows(bits: list[bytes], size: int) -> np.ndarray:
@@ -142,7 +135,7 @@ def similar(overlap, a, b, percent: int):
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose bitmaps allow enough overlap."""
 
     @F.pandas_udf("boolean")
@@ -155,16 +148,17 @@ def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             result[own] = similar(most_overlap(*rows, a[own], b[own]), a[own], b[own], percent)
         return pd.Series(result)
 
-    left = sets.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
+    left = nodes.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
+    right = nodes.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
     joined = pairs.join(left, "a").join(right, "b")
     return joined.where(may_link("bits_a", "size_a", "bits_b", "size_b")).select("a", "b")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar, by exact intersection of sorted arrays.
 
-    Packed texts are moved, not sets: they take a fraction of the space.
+    Only here texts are moved, those of the pairs. They go packed, and sets are made of
+    them again: that takes a fraction of the space.
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +170,16 @@ def verified(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> Dat
                 keep.append(bool(similar(int((y[at] == x).sum()), len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    either = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    packed = texts.select("doc", "text").mapInArrow(pack, "doc long, packed binary")
+    sets = packed.join(nodes.join(either, "node").select("node", "doc"), "doc")
+    sets = kept(sets.groupBy("node").agg(F.first("packed").alias("packed")), "similar")
     left = sets.select(F.col("node").alias("a"), F.col("packed").alias("packed_a"))
     right = sets.select(F.col("node").alias("b"), F.col("packed").alias("packed_b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "packed_a", "packed_b")
-    return both.mapInArrow(linked, "a long, b long")
+    links = kept(both.mapInArrow(linked, "a long, b long"), "similar")
+    discard(sets)
+    return links
 
 
 def open_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -239,28 +239,27 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     def described(batches):
         return describe_sets(batches, width, percent, levels.value)
 
-    schema = "doc_id long, doc long, size long, node long, prefix array<long>"
-    rows = kept(texts.mapInArrow(described, schema), "similar")
-    nodes = rows.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
-    )
+    schema = "doc_id long, doc long, size long, node long, prefix array<long>, bits binary"
+    described_rows = kept(texts.mapInArrow(described, schema), "similar")
+    rows = kept(described_rows.select("doc_id", "size", "node"), "similar")
+    first = [F.first(c).alias(c) for c in ("size", "prefix", "bits")]
+    nodes = described_rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("doc").alias("doc"), *first)
     nodes = kept(nodes, "similar")
+    discard(described_rows)
 
     tiles = shared_tiles(nodes, percent)
-    chosen = tiles.select("node").distinct().join(nodes, "node").select("node", "size", "doc")
-    packed = texts.select("doc", "text").mapInArrow(pack, "doc long, packed binary").join(chosen, "doc")
-    sets = packed.groupBy("doc", "node", "size").agg(F.first("packed").alias("packed")).drop("doc")
-    sets = kept(sets.mapInArrow(partial(bitmaps, width=width), "node long, size long, packed binary, bits binary"), "similar")
-
-    central = kept(possible(central_pairs(tiles), sets, percent), "similar")
-    edges = kept(verified(central, sets, width, percent), "similar")
+    central = kept(possible(central_pairs(tiles), nodes, percent), "similar")
+    edges = verified(central, nodes, texts, width, percent)
     groups = components(edges)
-    rest = kept(remaining_pairs(tiles, groups, sets, percent), "similar")
-    groups = components(edges.unionByName(verified(rest, sets, width, percent)))
+    rest = kept(remaining_pairs(tiles, groups, nodes, percent), "similar")
+    discard(tiles, central, groups)
+    more = verified(rest, nodes, texts, width, percent)
+    groups = components(edges.unionByName(more))
 
     named = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     answer = kept(named.join(smallest, "component").select("node", "component_id"), "similar")
+    discard(nodes, edges, rest, more, groups)
     return rows.join(answer, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -274,15 +273,18 @@ def shared_tiles(nodes: DataFrame, percent: int) -> DataFrame:
     ``rank`` grows with the share of a set's first shingles that others have too.
     """
     step = math.log(100 / percent) if percent < 100 else 1.0
-    entries = nodes.select("node", "size", F.size("prefix").alias("length"), F.explode("prefix").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    entries = nodes.select("node", F.explode("prefix").alias("key"))
+    shared = entries.groupBy("key").count().where("count > 1")
     entries = kept(entries.join(shared.select("key"), "key"), "similar")
-    rank = entries.groupBy("node").agg((F.count("*") / F.first("length")).alias("rank"))
+    rank = entries.groupBy("node").count().join(nodes.select("node", "size", F.size("prefix").alias("length")), "node")
+    rank = rank.select("node", "size", (F.col("count") / F.col("length")).alias("rank"))
     band = F.floor(F.log("size") / step)
-    banded = entries.select("node", "size", F.explode(F.array(band, band + 1)).alias("band"), "key")
-    banded = banded.select("node", "size", F.xxhash64("key", "band").alias("tile"))
-    several = banded.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    return kept(banded.join(several.select("tile"), "tile").join(rank, "node"), "similar")
+    banded = entries.join(rank, "node").select("node", "size", "rank", F.explode(F.array(band, band + 1)).alias("band"), "key")
+    banded = kept(banded.select("node", "size", "rank", F.xxhash64("key", "band").alias("tile")), "similar")
+    several = banded.groupBy("tile").count().where("count > 1")
+    tiles = kept(banded.join(several.select("tile"), "tile"), "similar")
+    discard(entries, banded)
+    return tiles
 
 
 def central_pairs(tiles: DataFrame) -> DataFrame:
@@ -292,7 +294,7 @@ def central_pairs(tiles: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def remaining_pairs(tiles: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(tiles: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share a tile and may be similar.
 
     A tile of more than ``BLOCK_ROWS`` sets is split into parts, and every two
@@ -307,7 +309,7 @@ def remaining_pairs(tiles: DataFrame, groups: DataFrame, sets: DataFrame, percen
     met = parted.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
     block = F.xxhash64("tile", F.least("part", "other"), F.greatest("part", "other"))
     met = met.select(block.alias("block"), "node", "size", "component")
-    met = met.join(sets.select("node", "bits"), "node").repartition("block").sortWithinPartitions("block")
+    met = met.join(nodes.select("node", "bits"), "node").repartition("block").sortWithinPartitions("block")
     return met.mapInArrow(partial(open_pairs, percent=percent), "a long, b long").distinct()
 
 

@@ -245,7 +245,11 @@ def test_languages_are_told_apart(spark, none):
     rows = [(" ".join(rng.choice(speak[k]) for _ in range(30)), k) for k in speak for _ in range(60)]
     labelled = spark.createDataFrame(rows, "text string, lang string")
     asked = [("the of that and from", "en"), ("dass der mit für und", "de"), (None, "und"), ("12 !", "und")]
+    # No language, but letters: it gets the likeliest one.
+    asked += [("Q7#", None), ("%% xq ## zzk == " * 9, None)]
     found = language.identify(spark.createDataFrame(asked, "text string, wanted string"), labelled)
-    assert all(r["lang_pred"] == r["wanted"] for r in found.collect())
+    got = found.collect()
+    assert all(r["lang_pred"] == r["wanted"] if r["wanted"] else r["lang_pred"] in speak for r in got)
+    assert [r["foreign"] for r in got if r["wanted"]] == [False, False, True, True]
     assert language.identify(none, labelled).count() == 0
     assert {r["lang_pred"] for r in language.identify(labelled, none).collect()} == {"und"}
