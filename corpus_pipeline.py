@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.llm.benchmark import contained_items
-from tenure.llm.language import UNKNOWN, held_out, identify
+from tenure.llm.language import held_out, identify
 from tenure.llm.mixing import mix
 from tenure.llm.sharding import shard_documents
 from tenure.llm.similar import group_similar
@@ -34,7 +34,7 @@ def as_ids(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in none of the languages that the labelled ones are in, noise among them."""
     found = identify(docs, docs.where(~held_out()))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
+    return found.where("not foreign").select(*COLUMNS)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
