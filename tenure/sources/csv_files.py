@@ -5,6 +5,7 @@ so a file whose columns come in another order still lands in the right
 columns. An unquoted empty field is NULL and a quoted empty field ("") an
 empty string, both when writing and when reading. Values may hold line breaks.
 A file is then read by one task, so tables are written in files of bounded length.
+With ``line_breaks=False``, for files whose values have none, many tasks share a file.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def typed_by_name(text: DataFrame, schema: T.StructType, date_formats: Sequence[
     return text.select(cols)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """All columns of a headed CSV file, folder or glob, as text."""
     return (
         spark.read.option("header", "true")
@@ -66,14 +67,19 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", NO_NULL_MARKER)
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(path)
     )
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, required: bool = True, date_formats: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    required: bool = True,
+    date_formats: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
     """One table from CSV, typed by column name.
 
@@ -81,7 +87,7 @@ def read_csv_table(
     declared columns instead of an error.
     """
     try:
-        text = read_csv_text(spark, path)
+        text = read_csv_text(spark, path, line_breaks)
     except AnalysisException as err:
         if required or "PATH_NOT_FOUND" not in str(err):
             raise
@@ -89,7 +95,9 @@ def read_csv_table(
     return typed_by_name(text, schema, date_formats)
 
 
-def read_csv_dir(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> Tables:
+def read_csv_dir(
+    spark: SparkSession, folder: str, date_formats: Sequence[str] = (), line_breaks: bool = True
+) -> Tables:
     """customers, purchases and web_sessions from ``<folder>/<name>.csv``.
 
     Each name may be a file or a folder of part files. A missing one gives
@@ -97,20 +105,22 @@ def read_csv_dir(spark: SparkSession, folder: str, date_formats: Sequence[str] =
     """
     return Tables(
         **{
-            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, False, date_formats)
+            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, False, date_formats, line_breaks)
             for name, schema in TABLE_SCHEMAS.items()
         }
     )
 
 
-def read_csv_files(spark: SparkSession, customers: str, purchases: str, web_sessions: str) -> Tables:
+def read_csv_files(
+    spark: SparkSession, customers: str, purchases: str, web_sessions: str, line_breaks: bool = True
+) -> Tables:
     """The three tables from user-given paths or globs; every one must exist."""
     paths = {"customers": customers, "purchases": purchases, "web_sessions": web_sessions}
     missing = [name for name, path in paths.items() if not path]
     if missing:
         raise ValueError(f"missing input for {', '.join(missing)}")
     return Tables(
-        **{name: read_csv_table(spark, path, TABLE_SCHEMAS[name]) for name, path in paths.items()}
+        **{name: read_csv_table(spark, path, TABLE_SCHEMAS[name], line_breaks=line_breaks) for name, path in paths.items()}
     )
 
 
@@ -135,21 +145,21 @@ def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> DataFr
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
-def read_csv_by_position(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_by_position(spark: SparkSession, path: str, columns: list[str], line_breaks: bool = True) -> DataFrame:
     """A headed CSV read as text, its columns taken by position under ``columns``."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (
         spark.read.option("header", "true")
         .option("enforceSchema", "true")
         .option("nullValue", NO_NULL_MARKER)
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .schema(schema)
         .csv(path)
     )
 
 
-def read_csv_detected(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_detected(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A headed CSV with column types detected from its values."""
     reader = spark.read.option("header", "true").option("inferSchema", "true")
-    return reader.option("multiLine", "true").option("escape", '"').csv(path)
+    return reader.option("multiLine", line_breaks).option("escape", '"').csv(path)

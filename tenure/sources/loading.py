@@ -7,8 +7,9 @@ load is all or nothing: if any row is bad, nothing is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenure.functions.dates import iso_date
 from tenure.functions.text import blank_to_null
@@ -92,6 +93,50 @@ def append_csv_by_position(
     )
 
 
+def strict(text: Column, column: T.StructField) -> Column:
+    """``text`` as the type of ``column``; a value that does not convert exactly fails the query.
+
+    Whole numbers are plain digits, decimals have no more fraction digits than
+    declared, dates are ISO. Nothing is trimmed, rounded or turned into NULL.
+    """
+    kind = column.dataType
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        form = r"^-?[0-9]+$"
+    elif isinstance(kind, T.DecimalType):
+        form = rf"^-?[0-9]+(\.[0-9]{{1,{kind.scale}}})?$"
+    elif isinstance(kind, T.DateType):
+        form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    else:
+        raise ValueError(f"no strict conversion to {kind.simpleString()}")
+    failed = F.raise_error(F.concat(F.lit(f"{column.name} is no {kind.simpleString()}: "), text)).cast(kind)
+    return F.coalesce(F.when(text.rlike(form), text.try_cast(kind)), F.when(text.isNotNull(), failed))
+
+
+def load_csv_by_position(
+    spark: SparkSession,
+    csv_path: str,
+    database: str,
+    table: str,
+    columns: list[str] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Append a headed CSV to a catalog table, its fields bound to ``columns`` by position.
+
+    ``columns`` are the first ones of the table that the file holds (default:
+    all); the others become NULL. Types are those of the table. An unquoted
+    empty field is NULL, a quoted one the empty string. The first field that does
+    not convert stops the load, and no row is appended. Returns the table.
+    """
+    schema = spark.table(f"`{database}`.`{table}`").schema
+    columns = columns or schema.fieldNames()
+    text = read_csv_by_position(spark, csv_path, columns, line_breaks)
+    fields = [strict(F.col(f.name), f) if f.name in columns else F.lit(None).cast(f.dataType) for f in schema]
+    append_rows(text.select(*[c.alias(f.name) for c, f in zip(fields, schema)]), database, table)
+    return spark.table(f"`{database}`.`{table}`")
+
+
 def replace_from_csv(spark: SparkSession, csv_path: str, database: str, table: str) -> DataFrame:
     """Replace a table by a headed CSV file, with column types detected from the values."""
     replace_table(read_csv_detected(spark, csv_path), database, table)

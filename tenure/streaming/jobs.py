@@ -170,20 +170,23 @@ def stream_purchase_feed_load(
     logged before the append and never count as already existing, so files
     arriving after an earlier sitting are judged against the target as it
     was before this load. An order appended earlier that a later file
-    contradicts is taken out of the target again.
+    contradicts is taken out of the target again, once: from then on the load
+    does not own that id, and a corrected order that someone adds stays.
     """
     landed_dir = f"{work_dir}/landed"
     existing_dir = f"{work_dir}/existing"
-    appended_dir = f"{work_dir}/appended"
+    ledger_dir = f"{work_dir}/ledger"
     target_name = f"`{database}`.`{table}`"
 
     def own_ids() -> DataFrame:
+        """Ids appended by this load and not withdrawn since, with the sum of their ledger entries."""
         try:
-            return spark.read.parquet(appended_dir).select("order_id")
+            ledger = spark.read.parquet(ledger_dir)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            return spark.createDataFrame([], "order_id bigint")
+            ledger = spark.createDataFrame([], "order_id bigint, change bigint")
+        return ledger.groupBy("order_id").agg(F.sum("change").alias("change")).where("change > 0")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         typed = feeds.type_purchase_feed(batch)
@@ -216,13 +219,17 @@ def stream_purchase_feed_load(
     feeds.quarantined_rows(fixed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     feeds.accepted_rows(fixed, feeds.PURCHASE_FEED_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/accepted")
     settled = spark.read.parquet(f"{work_dir}/accepted")
-    withdrawn = own_ids().join(settled.select("order_id"), "order_id", "left_anti")
-    if not spark.table(target_name).join(withdrawn, "order_id", "left_semi").isEmpty():
-        replace_table(spark.table(target_name).join(withdrawn, "order_id", "left_anti"), database, table)
     run = uuid.uuid4().hex
+    withdrawn_dir = f"{work_dir}/withdrawn/{run}"
+    own_ids().join(settled.select("order_id"), "order_id", "left_anti").write.parquet(withdrawn_dir)
+    withdrawn = spark.read.parquet(withdrawn_dir)
+    if not withdrawn.isEmpty():
+        if not spark.table(target_name).join(withdrawn, "order_id", "left_semi").isEmpty():
+            replace_table(spark.table(target_name).join(withdrawn, "order_id", "left_anti"), database, table)
+        withdrawn.select("order_id", (-F.col("change")).alias("change")).write.mode("append").parquet(ledger_dir)
     new_rows_dir = f"{work_dir}/to_append/{run}"
     settled.join(spark.table(target_name).select("order_id"), "order_id", "left_anti").write.parquet(new_rows_dir)
     new_rows = spark.read.parquet(new_rows_dir)
-    new_rows.select("order_id").write.mode("append").parquet(appended_dir)
+    new_rows.select("order_id", F.lit(1).cast("bigint").alias("change")).write.mode("append").parquet(ledger_dir)
     append_rows(new_rows, database, table)
     return settled
