@@ -58,13 +58,14 @@ def churn_label(scoped: Scoped, days: int = CHURN_DAYS) -> DataFrame:
     return label_customers(scoped, days).select("customer_id", "days_since_last", "churn_label")
 
 
+def dated_orders(purchases: DataFrame) -> DataFrame:
+    """Orders with a customer id and a date."""
+    return purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+
+
 def latest_order_per_customer(purchases: DataFrame) -> DataFrame:
     """``customer_id, last_order_date`` over all dated orders with a customer id."""
-    return (
-        purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"))
-    )
+    return dated_orders(purchases).groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
 
 
 def churn_snapshot(customers: DataFrame, purchases: DataFrame, days: int = CHURN_DAYS) -> DataFrame:

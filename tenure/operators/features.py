@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +32,13 @@ def feature_table(scoped: Scoped) -> DataFrame:
     RFM and session features are one row per customer and are left-joined;
     a customer without a row gets recency 9999 and zeros. The label is the
     churn label of the scope: recency above 60 days, non-buyers included.
+    Customer attributes that the input lacks are left out.
     """
     rfm = rfm_features(scoped)
     sessions = session_features(scoped)
+    attributes = [c for c in ("city_tier", "acq_channel", "age") if c in scoped.customers.columns]
     rows = (
-        scoped.customers.select("customer_id", "city_tier", "acq_channel", "age")
+        scoped.customers.select("customer_id", *attributes)
         .join(rfm, "customer_id", "left")
         .join(sessions, "customer_id", "left")
     )
@@ -43,9 +46,7 @@ def feature_table(scoped: Scoped) -> DataFrame:
     return rows.select(
         "customer_id",
         is_churned(recency).alias("churn_label"),
-        "city_tier",
-        "acq_channel",
-        "age",
+        *attributes,
         recency.alias("recency"),
         F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("frequency"),
         F.coalesce(F.col("monetary"), F.lit(0)).cast("decimal(22,2)").alias("monetary"),
@@ -100,6 +101,16 @@ def one_hot(
     return df.select(*[c for c in df.columns if c not in columns], *indicators), names, labels
 
 
+def index_levels(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Adds ``<column>_index`` for each column of ``levels``: the place of its value there, else their number.
+
+    One column takes the place of an indicator per level, however many there are.
+    """
+    for column, values in levels.items():
+        df = StringIndexerModel.from_labels(values, column, f"{column}_index", handleInvalid="keep").transform(df)
+    return df
+
+
 def training_guard(features: DataFrame, scoped: Scoped, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """One row: ``n_rows, n_classes, has_orders, trainable``."""
     has_orders = scoped.orders.select(F.lit(1)).limit(1).agg(F.count(F.lit(1)) > 0).scalar()

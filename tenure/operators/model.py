@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,19 +34,27 @@ def named(column: str) -> Column:
 class ChurnModel:
     """Fitted weights, in feature order, and the intercept.
 
-    ``columns`` are the design columns the weights apply to; ``features``
-    are the reported feature names.
+    ``columns`` are the design columns that the first weights apply to. The others
+    belong to the levels of ``categories``, each a column with the place of a
+    row's level and the number of levels; a row beyond them has none.
+    ``features`` are the reported feature names.
     """
 
     columns: tuple[str, ...]
     features: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
+    categories: tuple[tuple[str, int], ...] = ()
 
     def margin(self) -> Column:
         expr = F.lit(self.intercept)
         for name, w in zip(self.columns, self.weights):
             expr = expr + F.lit(w) * named(name).cast("double")
+        at = len(self.columns)
+        for name, size in self.categories:
+            of_levels = F.lit([*self.weights[at : at + size], 0.0])
+            expr = expr + F.element_at(of_levels, named(name).cast("int") + 1)
+            at += size
         return expr
 
     def probability(self) -> Column:
@@ -66,16 +74,25 @@ def fit_churn_model(
     label: str = "churn_label",
     max_iter: int = MAX_ITER,
     tol: float = 1e-10,
+    categories: Sequence[tuple[str, int]] = (),
 ) -> ChurnModel:
-    """Fit the L2 logistic regression (C = 1) on the training rows of ``features`` columns."""
+    """Fit the L2 logistic regression (C = 1) on the training rows of ``features`` columns.
+
+    ``categories`` adds 0/1 indicators for the levels of index columns, each given
+    with its number of levels. They enter as one sparse vector.
+    """
     n_train = train.count()
     inputs = [f"_x{i}" for i in range(len(features))]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(
-        train.select(
-            *[named(c).cast("double").alias(x) for c, x in zip(features, inputs)],
-            F.col(label).cast("double").alias("_label"),
-        )
+    indices, vectors = [c for c, _ in categories], [f"_v{i}" for i in range(len(categories))]
+    rows = train.select(
+        *[named(c).cast("double").alias(x) for c, x in zip(features, inputs)],
+        # The encoder takes the number of levels, and one for the rest, from here.
+        *[F.col(c).alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": n + 1}}) for c, n in categories],
+        F.col(label).cast("double").alias("_label"),
     )
+    if categories:
+        rows = OneHotEncoder(inputCols=indices, outputCols=vectors).fit(rows).transform(rows)
+    assembled = VectorAssembler(inputCols=inputs + vectors, outputCol="_features").transform(rows)
     lr = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
@@ -92,6 +109,7 @@ def fit_churn_model(
         tuple(names or features),
         tuple(float(w) for w in fitted.coefficients),
         float(fitted.intercept),
+        tuple(categories),
     )
 
 

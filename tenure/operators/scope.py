@@ -53,7 +53,7 @@ def resolve_window(tables: Tables, scope: Scope) -> tuple[_dt.date, _dt.date]:
     if scope.start is not None and scope.end is not None:
         return scope.start, scope.end
     lo, hi = tables.purchases.agg(F.min("order_date"), F.max("order_date")).first()
-    if hi is None:
+    if hi is None and "signup_date" in tables.customers.columns:
         lo, hi = tables.customers.agg(F.min("signup_date"), F.max("signup_date")).first()
     if hi is None:
         lo = hi = _dt.date.today()

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.operators import churn as ops
+from tenure.operators import forecast, movement
 from tenure.schema import Tables
 from tenure.sources import catalog
 from tenure.sources.csv_files import read_csv_dir, write_csv_tables
@@ -86,6 +87,40 @@ FROM m LEFT JOIN per ON per.month_end = m.month_end
 GROUP BY m.month_end
 """
 
+CHURN_MOVEMENT_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+m AS (
+  SELECT last_day(CAST(g AS DATE)) AS month_end, last_day(CAST(g - INTERVAL 1 MONTH AS DATE)) AS before
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS g FROM o)
+),
+b AS (
+  SELECT month_end, customer_id,
+         coalesce(bool_or(order_date <= month_end AND month_end - order_date <= 60), false) AS now_active,
+         coalesce(bool_or(order_date <= before AND before - order_date <= 60), false) AS was_active,
+         bool_or(order_date > before AND order_date <= month_end) AS ordered, min(order_date) > before AS is_new
+  FROM m, o GROUP BY month_end, before, customer_id
+)
+SELECT month_end, count(*) FILTER (WHERE now_active) AS active, count(*) FILTER (WHERE ordered AND is_new) AS first_time,
+       count(*) FILTER (WHERE ordered AND NOT is_new AND NOT was_active) AS returned,
+       count(*) FILTER (WHERE was_active AND NOT now_active) AS churned
+FROM b GROUP BY month_end
+"""
+
+CHURN_BY_SEGMENT_SQL = """
+WITH m AS (
+  SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS DATE))
+    AS month_end FROM purchases
+),
+c AS (
+  SELECT DISTINCT month_end, city_tier, acq_channel, customer_id FROM m, customers
+  WHERE customer_id IS NOT NULL AND signup_date <= month_end
+),
+a AS (SELECT DISTINCT month_end, customer_id FROM m, purchases WHERE order_date <= month_end AND month_end - order_date <= 60)
+SELECT month_end, city_tier, acq_channel, count(*) AS customers, count(*) FILTER (WHERE a.customer_id IS NULL) AS churned,
+       count(*) FILTER (WHERE a.customer_id IS NULL) / CAST(count(*) AS DOUBLE) AS churn_rate
+FROM c LEFT JOIN a USING (month_end, customer_id) GROUP BY month_end, city_tier, acq_channel
+"""
+
 
 def label_and_export(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """The batch labeller: label every customer, then write the three tables as CSV.
@@ -159,3 +194,20 @@ def monthly_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn recomputed as of every month end from orders alone."""
     t = read_tables(spark, data_dir)
     return ops.monthly_churn_backtest(t.customers, t.purchases)
+
+
+def churn_by_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn recomputed as of every month end, per city tier and acquisition channel."""
+    t = read_tables(spark, data_dir)
+    return movement.churn_by_segment(t.customers, t.purchases)
+
+
+def churn_movement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers won, regained and lost in each month."""
+    return movement.churn_movement(read_tables(spark, data_dir).purchases)
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a buyer places no order in the coming two months."""
+    t = read_tables(spark, data_dir)
+    return forecast.churn_forecast(t.purchases, t.web_sessions)

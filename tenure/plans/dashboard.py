@@ -15,14 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.operators import cohorts, kpi
+from tenure.functions.text import strip_ws
+from tenure.operators import cohorts, feeds, kpi
 from tenure.operators import model as model_ops
+from tenure.operators.scope import apply_scope
 from tenure.plans import model as model_plan
+from tenure.plans.feeds import iso_date_sql, stripped_sql
 from tenure.schema import Scope, Tables
 from tenure.sources.csv_files import read_csv_dir
+from tenure.sources.parquet import read_table
 from tenure.sources.workspace import new_run_dir
 
-
 # Ways besides ISO in which exported CSV files write dates.
 CSV_DATE_FORMATS = ("MM/dd/yyyy", "yyyy/MM/dd")
 
@@ -88,6 +91,74 @@ def run_dashboard(
     )
 
 
+
+def _date_sql(column: str) -> str:
+    text = stripped_sql(column)
+    return f"CAST(coalesce({iso_date_sql(column)}, try_strptime({text}, '%m/%d/%Y'), try_strptime({text}, '%Y/%m/%d')) AS DATE)"
+
+
+# Headline KPIs and retention cells of cleaned text exports, everything in scope.
+EXPORT_REPORT_SQL = f"""
+WITH c AS (
+  SELECT {stripped_sql("customer_id")} AS id, {_date_sql("signup_date")} AS signup_date
+  FROM customer_feed WHERE customer_id IS NOT NULL
+),
+p AS (
+  SELECT {stripped_sql("customer_id")} AS id, {_date_sql("order_date")} AS order_date, {stripped_sql("gmv")} AS amount
+  FROM purchase_feed
+),
+o AS (
+  SELECT id, order_date, CASE WHEN regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(amount AS DECIMAL(28,6)) END AS gmv
+  FROM p WHERE order_date IS NOT NULL AND id IN (SELECT id FROM c)
+),
+l AS (SELECT id, max(order_date) AS last_order, min(order_date) AS first_order FROM o GROUP BY 1),
+label AS (SELECT last_order IS NULL OR (SELECT max(last_order) FROM l) - last_order > 60 AS churned FROM c LEFT JOIN l USING (id)),
+cells AS (
+  SELECT DISTINCT o.id, strftime(coalesce(c.signup_date, l.first_order), '%Y-%m') AS cohort_month,
+         CAST(date_diff('month', date_trunc('month', l.first_order), date_trunc('month', o.order_date)) AS INTEGER) AS cohort_idx
+  FROM o JOIN l USING (id) JOIN c USING (id)
+),
+active AS (SELECT cohort_month, cohort_idx, count(*) AS n FROM cells GROUP BY 1, 2)
+SELECT 'total_customers' AS section, CAST(NULL AS VARCHAR) AS cohort_month, CAST(NULL AS INTEGER) AS cohort_idx,
+       CAST(count(DISTINCT id) AS DOUBLE) AS value FROM c
+UNION ALL SELECT 'active_customers', NULL, NULL, count(*) FROM l
+UNION ALL SELECT 'gmv_total', NULL, NULL, CAST(coalesce(sum(gmv), 0) AS DECIMAL(22,2)) FROM o
+UNION ALL SELECT 'churn_rate_pct', NULL, NULL, 100 * avg(CAST(churned AS INTEGER)) FROM label
+UNION ALL SELECT 'retention_rate', a.cohort_month, a.cohort_idx, a.n / CAST(s.n AS DOUBLE)
+FROM active a JOIN active s ON s.cohort_month = a.cohort_month AND s.cohort_idx = 0
+"""
+
+
+def export_report(customers: DataFrame, purchases: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """``section, cohort_month, cohort_idx, value``: headline KPIs and every retention cell of text exports.
+
+    All columns arrive as text, from CSV files, catalog or database tables alike. Ids
+    are stripped and compared as text, dates parsed in the known layouts, and a
+    GMV that is no plain number counts for nothing. No row is dropped.
+    """
+    customers = feeds.parse_dates(feeds.normalize_ids(customers), "signup_date", CSV_DATE_FORMATS)
+    orders = feeds.parse_dates(feeds.normalize_ids(purchases), "order_date", CSV_DATE_FORMATS)
+    amount = strip_ws("gmv")
+    number = F.when(amount.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), amount.try_cast("decimal(28,6)"))
+    orders = orders.withColumn("gmv", number)
+    no_sessions = customers.sparkSession.createDataFrame([], "customer_id string, session_date date, minutes decimal(8,2)")
+    scoped = apply_scope(Tables(customers, orders, no_sessions), scope)
+
+    names = ("total_customers", "active_customers", "gmv_total", "churn_rate_pct")
+    figures = F.explode(F.array(*[F.struct(F.lit(n).alias("section"), F.col(n).cast("double").alias("value")) for n in names]))
+    headline = kpi.kpi_summary(scoped).select(figures.alias("x")).select("x.*")
+    cells = cohorts.cohort_retention(scoped).select(
+        F.lit("retention_rate").alias("section"), "cohort_month", "cohort_idx", F.col("retention_rate").alias("value")
+    )
+    every = cells.unionByName(headline, allowMissingColumns=True)
+    return every.select("section", "cohort_month", "cohort_idx", "value")
+
+
+def export_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures straight from the customer and order exports."""
+    return export_report(read_table(spark, data_dir, "customer_feed"), read_table(spark, data_dir, "purchase_feed"))
+
+
 def lifecycle_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row of a full dashboard run over the default scope.
 

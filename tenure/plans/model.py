@@ -4,8 +4,8 @@ All model jobs share one preparation: the feature table of the scope and
 its seeded stratified split, each written once as a reliable checkpoint
 (they feed the class counts, the guard, the scaler, the levels, the fit and
 the scoring, and a lost executor must not send all of them back to the raw
-tables), a population scaler fitted on all rows, and indicators for the
-observed segment values.
+tables), a population scaler fitted on all rows, and the place of each row's
+segment values among the observed ones.
 """
 
 from __future__ import annotations
@@ -98,8 +98,9 @@ class Prepared:
 
     scoped: Scoped
     features: DataFrame  # feature_table rows with is_test, lineage cut
-    design: DataFrame  # features plus z columns and indicators
-    feature_columns: tuple[str, ...]  # design columns, in feature order
+    design: DataFrame  # features plus z columns and the index of each segment value
+    feature_columns: tuple[str, ...]  # numeric design columns, in feature order
+    categories: tuple[tuple[str, int], ...]  # index columns and their numbers of levels
     feature_names: tuple[str, ...]  # reported names, in feature order
     trainable: bool
 
@@ -124,21 +125,23 @@ def prepare(
     guard = feat.training_guard(split, scoped).first()
     imputed = feat.impute_age(split)
     scaled = feat.standardize(imputed, feat.fit_scaler(imputed))
-    design, columns, labels = feat.one_hot(scaled)
-    z = tuple(f"z_{c}" for c in feat.NUMERIC_FEATURES)
-    kept = [(c, n) for c, n in zip(z + tuple(columns), z + tuple(labels)) if n not in exclude]
+    z = tuple(c for c in (f"z_{c}" for c in feat.NUMERIC_FEATURES) if c not in exclude)
+    levels = {c: [v for v in feat.category_levels(split, c)[1:] if f"{c}_{v}" not in exclude] for c in feat.CATEGORICAL_FEATURES}
+    levels = {c: values for c, values in levels.items() if values}
     return Prepared(
         scoped,
         split,
-        design,
-        tuple(c for c, _ in kept),
-        tuple(n for _, n in kept),
+        feat.index_levels(scaled, levels) if levels else scaled,
+        z,
+        tuple((f"{c}_index", len(values)) for c, values in levels.items()),
+        z + tuple(f"{c}_{v}" for c, values in levels.items() for v in values),
         bool(guard["trainable"]),
     )
 
 
 def fit_model(p: Prepared) -> ops.ChurnModel:
-    return ops.fit_churn_model(p.design.where(~F.col("is_test")), p.feature_columns, p.feature_names)
+    train = p.design.where(~F.col("is_test"))
+    return ops.fit_churn_model(train, p.feature_columns, p.feature_names, categories=p.categories)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenure.operators import value as ops
 from tenure.operators.scope import apply_scope
 from tenure.plans.scoping import SCOPE_CTES
+from tenure.schema import Scope
 from tenure.sources.parquet import read_tables
 
 RFM_FEATURES_SQL = (
@@ -52,6 +53,54 @@ GROUP BY c.acq_channel
 
 LTV_BY_CHANNEL_FILTERED_SQL = LTV_BY_CHANNEL_SQL + "ORDER BY avg_ltv DESC NULLS FIRST"
 
+RFM_SCORES_SQL = (
+    "WITH "
+    + SCOPE_CTES
+    + """,
+rfm AS (
+  SELECT customer_id, max(order_date) AS last_order, count(*) AS frequency, coalesce(sum(gmv), 0) AS monetary
+  FROM so GROUP BY customer_id
+),
+worse AS (
+  SELECT customer_id, count(*) OVER () AS n, rank() OVER (ORDER BY last_order) - 1 AS r,
+         rank() OVER (ORDER BY frequency) - 1 AS f, rank() OVER (ORDER BY monetary) - 1 AS m
+  FROM rfm
+)
+SELECT customer_id, CAST(1 + 5 * r // n AS INTEGER) AS r_score, CAST(1 + 5 * f // n AS INTEGER) AS f_score,
+       CAST(1 + 5 * m // n AS INTEGER) AS m_score
+FROM worse
+"""
+)
+
+COHORT_LTV_CURVE_SQL = """
+WITH o AS (SELECT *, date_trunc('month', order_date) AS m FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort_month FROM o GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (
+  SELECT *, unnest(range(CAST(date_diff('month', cohort_month, (SELECT max(m) FROM o)) AS BIGINT) + 1)) AS cohort_idx FROM s
+)
+SELECT CAST(g.cohort_month AS DATE) AS cohort_month, CAST(cohort_idx AS INTEGER) AS cohort_idx, cohort_size,
+       CAST(coalesce(sum(gmv), 0) AS DECIMAL(22,2)) AS gmv_to_date, CAST(coalesce(sum(gmv), 0) AS DOUBLE) / cohort_size AS ltv_to_date
+FROM g LEFT JOIN (SELECT * FROM o JOIN f USING (customer_id)) x
+  ON x.cohort_month = g.cohort_month AND date_diff('month', g.cohort_month, x.m) <= cohort_idx
+GROUP BY g.cohort_month, cohort_idx, cohort_size
+"""
+
+LTV_BY_CHANNEL_SCOPED_SQL = (
+    "WITH "
+    + SCOPE_CTES
+    + """
+SELECT sc.acq_channel, CAST(sum(so.gmv) AS DOUBLE) / count(DISTINCT sc.customer_id) AS avg_ltv
+FROM so JOIN sc USING (customer_id) GROUP BY sc.acq_channel
+"""
+)
+
+SESSION_ENGAGEMENT_SQL = """
+SELECT CAST(date_trunc('month', session_date) AS DATE) AS month, channel, count(*) AS sessions,
+       CAST(coalesce(sum(minutes), 0) AS DECIMAL(18,2)) AS minutes
+FROM web_sessions GROUP BY 1, 2
+"""
+
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary and average discount per buyer in scope."""
@@ -89,3 +138,23 @@ def approx_ltv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV per estimated distinct buyer by acquisition channel."""
     t = read_tables(spark, data_dir)
     return ops.approx_ltv_by_channel(t.purchases, t.customers)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and monetary value against all buyers in scope."""
+    return ops.rfm_scores(apply_scope(read_tables(spark, data_dir), scope))
+
+
+def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GMV per buyer accumulated by month since the first order, per first-order cohort."""
+    return ops.cohort_ltv_curve(read_tables(spark, data_dir).purchases)
+
+
+def ltv_by_channel_scoped(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> DataFrame:
+    """GMV per distinct buyer by acquisition channel within a dashboard scope."""
+    return ops.ltv_by_channel_scoped(apply_scope(read_tables(spark, data_dir), scope))
+
+
+def session_engagement_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and minutes per session channel and month."""
+    return ops.session_engagement(read_tables(spark, data_dir).web_sessions)

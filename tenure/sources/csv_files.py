@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenure.functions.dates import lenient_date
+from tenure.functions.text import strip_ws
 from tenure.schema import TABLE_SCHEMAS, Tables
 
 # Writing: NULL is an unquoted empty field, an empty string is written quoted.
@@ -36,12 +37,15 @@ CSV_OPTIONS = {
 NO_NULL_MARKER = "\u0000"
 
 
-def typed_by_name(text: DataFrame, schema: T.StructType, date_formats: Sequence[str] = ()) -> DataFrame:
+def typed_by_name(
+    text: DataFrame, schema: T.StructType, date_formats: Sequence[str] = (), fill_absent: bool = True
+) -> DataFrame:
     """Declared columns taken by name from all-text columns and converted.
 
-    A declared column absent from the file is NULL; extra columns are
-    dropped; a value that does not convert becomes NULL. ``date_formats`` adds
-    Spark datetime patterns for dates that are not ISO.
+    A declared column absent from the file is NULL, or left out with
+    ``fill_absent=False``; extra columns are dropped; a value that does not
+    convert becomes NULL. Ids may be padded with any Unicode white space.
+    ``date_formats`` adds Spark datetime patterns for dates that are not ISO.
     """
     present = set(text.columns)
     cols = []
@@ -49,12 +53,13 @@ def typed_by_name(text: DataFrame, schema: T.StructType, date_formats: Sequence[
         if f.name in present:
             value = F.col(f"`{f.name}`")
             if not isinstance(f.dataType, T.StringType):
+                value = strip_ws(value) if isinstance(f.dataType, T.LongType) else value
                 typed = value.try_cast(f.dataType)
                 if date_formats and isinstance(f.dataType, T.DateType):
                     typed = F.coalesce(typed, lenient_date(value, date_formats))
                 value = typed
             cols.append(value.alias(f.name))
-        else:
+        elif fill_absent:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return text.select(cols)
 
@@ -80,6 +85,7 @@ def read_csv_table(
     required: bool = True,
     date_formats: Sequence[str] = (),
     line_breaks: bool = True,
+    fill_absent: bool = True,
 ) -> DataFrame:
     """One table from CSV, typed by column name.
 
@@ -92,20 +98,25 @@ def read_csv_table(
         if required or "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-    return typed_by_name(text, schema, date_formats)
+    return typed_by_name(text, schema, date_formats, fill_absent)
 
 
 def read_csv_dir(
-    spark: SparkSession, folder: str, date_formats: Sequence[str] = (), line_breaks: bool = True
+    spark: SparkSession,
+    folder: str,
+    date_formats: Sequence[str] = (),
+    line_breaks: bool = True,
+    fill_absent: bool = True,
 ) -> Tables:
     """customers, purchases and web_sessions from ``<folder>/<name>.csv``.
 
     Each name may be a file or a folder of part files. A missing one gives
-    an empty table with the declared columns.
+    an empty table with the declared columns. Columns that a file lacks are
+    NULL, or left out with ``fill_absent=False``.
     """
     return Tables(
         **{
-            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, False, date_formats, line_breaks)
+            name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema, False, date_formats, line_breaks, fill_absent)
             for name, schema in TABLE_SCHEMAS.items()
         }
     )

@@ -68,6 +68,16 @@ def _newton(X, y, iters=100):
     return theta[:-1], theta[-1]
 
 
+def design_matrix(p, rows):
+    """The features of ``rows`` in order, every indicator from the stored segment values."""
+    data = rows.select(*p.feature_columns, "city_tier", "acq_channel", "customer_id", "churn_label").toPandas()
+    X = [data[c].astype(float) for c in p.feature_columns]
+    for name in p.feature_names[len(X):]:
+        column = "city_tier" if name.startswith("city_tier_") else "acq_channel"
+        X.append((data[column] == name[len(column) + 1:]).astype(float))
+    return np.stack(X, axis=1), data
+
+
 @pytest.fixture(scope="module")
 def prepared(spark, sf_dir):
     p = model.prepare(spark, sf_dir)
@@ -77,13 +87,7 @@ def prepared(spark, sf_dir):
 
 def test_fit_reaches_the_minimum(spark, prepared):
     fitted = model.fit_model(prepared)
-    cols = [f"_x{i}" for i in range(len(prepared.feature_columns))]
-    train = (
-        prepared.design.where("NOT is_test")
-        .select(*[prepared.design[f"`{c}`"].alias(x) for c, x in zip(prepared.feature_columns, cols)], "churn_label")
-        .toPandas()
-    )
-    X = train[cols].astype(float).to_numpy()
+    X, train = design_matrix(prepared, prepared.design.where("NOT is_test"))
     y = train["churn_label"].astype(float).to_numpy()
     w_exact, b_exact = _newton(X, y)
     best = _objective(X, y, w_exact, b_exact)
@@ -154,14 +158,13 @@ def test_score_export_round_trip(spark, prepared):
     fitted = model.fit_model(prepared)
     path = f"{model.new_run_dir(spark, 'score_export_test')}/scores.csv"
     exported = model.export_scores(prepared, fitted, path)
-    design = prepared.design.select(*[prepared.design[f"`{c}`"] for c in prepared.feature_columns], "customer_id", "churn_label").toPandas()
-    X = design.iloc[:, : len(prepared.feature_columns)].astype(float).to_numpy()
+    X, design = design_matrix(prepared, prepared.design)
     expected = 1 / (1 + np.exp(-(X @ np.array(fitted.weights) + fitted.intercept)))
     got = exported.toPandas()
     assert len(got) == len(design)
-    assert sorted(zip(got.customer_id, got.churn_label, got.churn_score.round(12))) == sorted(
-        zip(design.customer_id, design.churn_label, expected.round(12))
-    )
+    wanted = design[["customer_id", "churn_label"]].assign(churn_score=expected)
+    got, wanted = (x.sort_values(["customer_id", "churn_label", "churn_score"]).to_numpy(float) for x in (got, wanted))
+    assert np.allclose(got, wanted, rtol=0, atol=1e-12)
     predicted = model.holdout_predictions(prepared, fitted).select("proba", "pred").collect()
     assert all(r.pred == int(r.proba >= 0.5) for r in predicted)
 
@@ -170,4 +173,17 @@ def test_model_without_recency(spark, sf_dir):
     p = model.prepare(spark, sf_dir, exclude=("z_recency",))
     assert "z_recency" not in p.feature_names and "z_age" in p.feature_names
     fitted = model.fit_model(p)
-    assert len(fitted.weights) == len(p.feature_columns)
+    assert len(fitted.weights) == len(p.feature_names)
+
+
+def test_thousands_of_channels_fit_and_score(spark):
+    # Made-up customers of 10,000 channels; those of every third one have all left.
+    rows = [(f"channel {i % 10_000:05d}", int(i % 10_000 % 3 == 0)) for i in range(30_000)]
+    df = spark.createDataFrame([*rows, (None, 0)], "channel string, churn_label int")
+    levels = feat.category_levels(df, "channel")[1:]
+    indexed = feat.index_levels(df, {"channel": levels})
+    fitted = ops.fit_churn_model(indexed, [], levels, max_iter=20, categories=[("channel_index", len(levels))])
+    assert len(fitted.weights) == 9_999
+    scored = ops.predict(fitted, indexed).groupBy("churn_label").agg({"proba": "avg", "*": "count"}).collect()
+    by_label = {r["churn_label"]: r["avg(proba)"] for r in scored}
+    assert by_label[1] > by_label[0] + 0.2
