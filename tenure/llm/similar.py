@@ -33,7 +33,7 @@ from tenure.llm.tables import discard, kept, last_change, pack, portions, read_t
 
 SKETCH_BITS = 18
 SKETCH_PARTS = 16
-LEAST_BITS = 128
+LEAST_BITS = 1024
 BLOCK_ROWS = 2048
 
 
@@ -107,11 +107,12 @@ def set_key(found: np.ndarray) -> np.int64:
 def bitmap(found: np.ndarray, percent: int) -> bytes:
     """A bitmap of a set. A bit tells whether an odd number of shingles fall on it.
 
-    Unrelated sets differ in about half of the bits. The bits are doubled until
-    that is well above what sets of this size may differ by and still be similar.
+    There are several bits for each shingle by which sets of this size may differ
+    and still be similar. Then few differences share a bit, and in large groups of
+    near copies hardly a pair passes that the exact comparison would reject.
     """
     size, differ = LEAST_BITS, 2 * len(found) * (100 - percent) / (100 + percent)
-    while size < 3 * differ:
+    while size < 8 * differ:
         size *= 2
     counts = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size)
     return np.packbits(counts & 1).tobytes()
