@@ -1,7 +1,8 @@
 """Finds personal identifiers: by form, and by the words they stand between.
 
 E-mail addresses, IP addresses, card and phone numbers have forms that can be
-matched and checked. They are the seeds of a search for others: the words left
+matched and checked. They are the seeds of a search for others, together with long
+strings that mix letters and digits, as keys and tokens do: the words left
 and right of a seed are patterns, and what else stands next to such a word is an
 instance. Patterns and instances score each other in turns. An identifier
 without a known form counts as found if the pattern on one side scores high and
@@ -28,6 +29,9 @@ FORMS = {
 # Anything with a digit or an @ in it.
 CANDIDATE = r"(?:\G|(?<![\p{L}\p{N}._%+@-]))[\p{L}._%+-]*+[\p{N}@][\p{L}\p{N}._%+@-]*+"
 
+# What looks like a key or token. That alone is no finding, only the words beside it can make it one.
+SECRET = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+-]{20,}$"
+
 TURNS = 3
 LEAST_SCORE = 0.8
 LEAST_INSTANCES = 5
@@ -88,13 +92,15 @@ def found_by_context(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     spots = located(texts, CANDIDATE)
     touch = (spots["doc"] == seeds["doc"]) & (spots["begin"] < seeds["end"]) & (seeds["begin"] < spots["end"])
     known = spots.join(seeds, touch, "left_semi").select("doc", "begin").withColumn("seed", F.lit(1.0))
+    secret = F.col("value").rlike(SECRET).cast("double")
     spots = kept(
         spots.join(known, ["doc", "begin"], "left").select(
             "doc",
             "begin",
             "end",
             "value",
-            F.coalesce("seed", F.lit(0.0)).alias("seed"),
+            F.col("seed").isNotNull().alias("has_form"),
+            F.coalesce("seed", secret).alias("seed"),
             F.lower(F.regexp_extract("before", r"(\p{L}+)[^\p{L}\p{N}]*$", 1)).alias("left"),
             F.lower(F.regexp_extract("after", r"^[^\p{L}\p{N}]*(\p{L}+)", 1)).alias("right"),
         ),
@@ -124,7 +130,7 @@ def found_by_context(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     judged = kept(judged.where("says IS NOT NULL"), "identifiers")
     left = judged.where("pattern LIKE '< %'").select(F.substring("pattern", 3, 1 << 30).alias("left"), F.col("says").alias("left_says"))
     right = judged.where("pattern LIKE '> %'").select(F.substring("pattern", 3, 1 << 30).alias("right"), F.col("says").alias("right_says"))
-    new = spots.where("seed = 0").join(left, "left", "left").join(right, "right", "left")
+    new = spots.where("not has_form").join(left, "left", "left").join(right, "right", "left")
     new = new.where("coalesce(left_says, 0) + coalesce(right_says, 0) > 0")
     return new.select("doc", "begin", "end", F.lit(len(FORMS)).alias("rank"), F.lit("context").alias("kind"))
 
@@ -160,5 +166,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size("found") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FORMS]
     return found.select(
-        "doc_id", *counts, F.sha2(written(by_form).cast("binary"), 256).alias("base_sha256"), written(F.col("found")).alias("spans")
+        "doc_id",
+        *counts,
+        F.sha2(written(by_form).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )

@@ -141,6 +141,17 @@ def test_labelled_identifiers_without_a_form_are_found(spark):
     assert found == {"X1234567", "Y7654321"}
 
 
+def test_labelled_secrets_are_found(spark):
+    # Made-up keys; the last two texts hold such strings without a label.
+    rng = random.Random(12)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(14)]
+    texts = [f'Text {n} goes on.\ntoken = "{key}" {word} more.' for n, (key, word) in enumerate(zip(keys[:12], "so it is and was that when the of by in on".split()))]
+    texts += ['token = "ab12"', f"Version {keys[12]} works", f"It is {keys[13]}"]
+    found = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r["doc_id"]: [texts[r["doc_id"]][x["begin"] : x["end"]] for x in r["found"]] for r in found}
+    assert [spans[i] for i in range(15)] == [[k] for k in keys[:12]] + [["ab12"], [], []]
+
+
 def test_longest_url_rule_decides(spark):
     pages = [("http://A.example.org/es/1",), ("https://example.org/en/17",), ("x://example.org/fr?q",), ("http://norg/",), ("no url",), (None,)]
     judged = urls.judge_urls(spark.createDataFrame(pages, "url string")).collect()
