@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.operators import churn as ops
-from tenure.operators import forecast, movement
+from tenure.operators import forecast, movement, repurchase
 from tenure.schema import Tables
 from tenure.sources import catalog
 from tenure.sources.csv_files import read_csv_dir, write_csv_tables
@@ -121,6 +121,17 @@ SELECT month_end, city_tier, acq_channel, count(*) AS customers, count(*) FILTER
 FROM c LEFT JOIN a USING (month_end, customer_id) GROUP BY month_end, city_tier, acq_channel
 """
 
+REPURCHASE_CURVE_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+n AS (SELECT order_date, lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS following FROM o),
+w AS (SELECT coalesce(following, (SELECT max(order_date) FROM o)) - order_date AS length, following IS NOT NULL AS back FROM n),
+c AS (
+  SELECT d.days, count(*) AS waiting, count(*) FILTER (WHERE length = d.days AND back) AS reordered
+  FROM (SELECT unnest(range(1, (SELECT max(length) FROM w) + 1)) AS days) d JOIN w ON length >= d.days GROUP BY 1
+)
+SELECT CAST(days AS INTEGER) AS days, waiting, reordered, product(1 - reordered / waiting) OVER (ORDER BY days) AS share_waiting FROM c
+"""
+
 
 def label_and_export(spark: SparkSession, tables: Tables, folder: str) -> DataFrame:
     """The batch labeller: label every customer, then write the three tables as CSV.
@@ -211,3 +222,8 @@ def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a buyer places no order in the coming two months."""
     t = read_tables(spark, data_dir)
     return forecast.churn_forecast(t.purchases, t.web_sessions)
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buyers who have not ordered again, by days since an order."""
+    return repurchase.repurchase_curve(read_tables(spark, data_dir).purchases)

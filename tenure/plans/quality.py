@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tenure.operators import constraints
 from tenure.operators import quality as ops
+from tenure.schema import TABLE_SCHEMAS, Tables
 from tenure.sources.parquet import read_tables
 from tenure.sources.workspace import new_run_dir
 
@@ -67,6 +71,17 @@ UNION ALL SELECT 'web_sessions', 'orphan',
           AND customer_id NOT IN (SELECT customer_id FROM known)), (SELECT n FROM s)
 """
 
+ENFORCE_CONSTRAINTS_SQL = """
+WITH first AS (SELECT customer_id AS id, min(order_date) AS day FROM purchases GROUP BY 1),
+c AS (SELECT DISTINCT customers.* REPLACE (coalesce(signup_date, day) AS signup_date) FROM customers LEFT JOIN first ON customer_id = id),
+known AS (SELECT customer_id FROM c WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1 AND count(signup_date) = 1),
+p AS (SELECT DISTINCT * FROM purchases)
+SELECT * FROM p
+WHERE order_date IS NOT NULL AND gmv IS NOT NULL
+  AND order_id IN (SELECT order_id FROM p GROUP BY 1 HAVING count(*) = 1)
+  AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM known))
+"""
+
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the required columns."""
@@ -92,3 +107,26 @@ def write_quality_report(spark: SparkSession, data_dir: str, path: str) -> DataF
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report over the three tables, written to a fresh shared folder."""
     return write_quality_report(spark, data_dir, new_run_dir(spark, "data_quality_report"))
+
+
+def settle_constraints(spark: SparkSession, tables: Tables, folder: str) -> Tables:
+    """Write the rows that satisfy the warehouse constraints, and quarantine the others.
+
+    Each table goes to ``<folder>/<table>`` in one pass, split by ``accepted``;
+    quarantined rows have a ``reason``. Facts are checked against the written
+    customers. Returns the accepted rows; run again on them, the job keeps them all.
+    """
+    def settle(name: str, flagged: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
+        flagged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(path)
+        written = spark.read.schema(T.StructType([*flagged.schema, T.StructField("accepted", T.BooleanType())])).parquet(path)
+        return written.where("accepted").select(*TABLE_SCHEMAS[name].fieldNames())
+
+    customers = settle("customers", constraints.flag_customers(tables))
+    facts = constraints.flag_facts(tables, customers.select("customer_id"))
+    return Tables(customers, *[settle(name, facts[name]) for name in ("purchases", "web_sessions")])
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that a database with enforced constraints would take; all three tables go to a fresh shared folder."""
+    return settle_constraints(spark, read_tables(spark, data_dir), new_run_dir(spark, "enforce_constraints")).purchases

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenure.operators import attribution
 from tenure.operators import value as ops
 from tenure.operators.scope import apply_scope
 from tenure.plans.scoping import SCOPE_CTES
@@ -101,6 +102,18 @@ SELECT CAST(date_trunc('month', session_date) AS DATE) AS month, channel, count(
 FROM web_sessions GROUP BY 1, 2
 """
 
+SESSION_ATTRIBUTION_SQL = """
+WITH o AS (SELECT row_number() OVER () AS i, customer_id, order_date, gmv FROM purchases),
+s AS (SELECT DISTINCT customer_id, session_date, channel FROM web_sessions WHERE channel IS NOT NULL),
+d AS (
+  SELECT i, max(session_date) AS day FROM o JOIN s USING (customer_id)
+  WHERE session_date BETWEEN order_date - 30 AND order_date GROUP BY i
+),
+c AS (SELECT o.*, s.channel FROM o LEFT JOIN d USING (i) LEFT JOIN s ON s.customer_id = o.customer_id AND s.session_date = d.day),
+p AS (SELECT *, count(*) OVER (PARTITION BY i) AS parts FROM c)
+SELECT channel, sum(1 / parts) AS orders, coalesce(sum(CAST(gmv AS DOUBLE) / parts), 0) AS gmv FROM p GROUP BY channel
+"""
+
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary and average discount per buyer in scope."""
@@ -158,3 +171,9 @@ def ltv_by_channel_scoped(spark: SparkSession, data_dir: str, scope: Scope | Non
 def session_engagement_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and minutes per session channel and month."""
     return ops.session_engagement(read_tables(spark, data_dir).web_sessions)
+
+
+def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and GMV credited to the session channels that led to them."""
+    t = read_tables(spark, data_dir)
+    return attribution.session_attribution(t.purchases, t.web_sessions)
