@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.operators import churn as ops
-from tenure.operators import forecast, movement, repurchase
+from tenure.operators import backtest, forecast, movement, repurchase
 from tenure.schema import Tables
 from tenure.sources import catalog
 from tenure.sources.csv_files import read_csv_dir, write_csv_tables
@@ -227,3 +227,9 @@ def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of buyers who have not ordered again, by days since an order."""
     return repurchase.repurchase_curve(read_tables(spark, data_dir).purchases)
+
+
+def churn_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn forecast as of each past month end against what buyers did next."""
+    t = read_tables(spark, data_dir)
+    return backtest.churn_forecast_backtest(t.purchases, t.web_sessions)
