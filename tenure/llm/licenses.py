@@ -119,10 +119,10 @@ class Notices:
                 if ANCHOR.fullmatch(word):
                     self.anchors[word].append((i, at))
 
-    def saved(self, own: list[str], known: int) -> float:
-        """Share of bytes that a known notice spares when ``own`` is compressed."""
+    def sizes(self, own: list[str], known: int) -> tuple[int, int]:
+        """Compressed size of ``own`` alone and next to a known notice."""
         data = " ".join(own).encode()
-        return 1 - len(self.known[known][2].compress(data)) / len(self.plain.compress(data))
+        return len(self.plain.compress(data)), len(self.known[known][2].compress(data))
 
     def closest(self, own: list[str], expected: list[str]) -> tuple[int, int, int]:
         """Begin and end of the part of ``own`` that is most like ``expected``, and the number of differing words."""
@@ -140,32 +140,28 @@ class Notices:
         """Begin, end, license, share of bytes saved and number of differing words of each notice, in order of place.
 
         Only words count, so notices may run over line breaks, comment signs and
-        semicolons. Of notices that overlap, the one with most words in common, less the
-        differing ones, stays.
+        semicolons. Known notices are tried in the order of the bytes they spare less those
+        that remain, and the first whose words agree with the text takes its place.
         """
         places = [m.span() for m in WORD.finditer(text)]
-        own, found, seen = [plain(text[a:b]) for a, b in places], [], set()
-        for place, word in enumerate(own):
-            for i, at in self.anchors.get(word, ()):
-                name, expected, _ = self.known[i]
-                start, spare = place - at, int(MOST_CHANGED * len(expected))
-                if (i, start) in seen:
-                    continue
-                seen.add((i, start))
-                if self.saved(own[max(start, 0) : start + len(expected)], i) < LEAST_SAVED:
-                    continue
-                first = max(start - spare, 0)
-                begin, end, changed = self.closest(own[first : start + len(expected) + spare], expected)
-                begin, end = first + begin, first + end
-                if changed <= spare and telling(own[begin:end]) == telling(expected):
-                    found.append((2 * changed - len(expected), changed, i, begin, end))
+        own, ranked = [plain(text[a:b]) for a, b in places], []
+        for i, start in {(i, place - at) for place, word in enumerate(own) for i, at in self.anchors.get(word, ())}:
+            alone, beside = self.sizes(own[max(start, 0) : start + len(self.known[i][1])], i)
+            if 1 - beside / alone >= LEAST_SAVED:
+                ranked.append((2 * beside - alone, i, start))
         taken, result = set(), []
-        for _, changed, i, begin, end in sorted(found):
-            if taken.isdisjoint(range(begin, end)):
+        for _, i, start in sorted(ranked):
+            name, expected, _ = self.known[i]
+            spare = int(MOST_CHANGED * len(expected))
+            first = max(start - spare, 0)
+            begin, end, changed = self.closest(own[first : start + len(expected) + spare], expected)
+            begin, end = first + begin, first + end
+            if changed <= spare and telling(own[begin:end]) == telling(expected) and taken.isdisjoint(range(begin, end)):
                 taken.update(range(begin, end))
                 stop = places[end - 1][1]
                 stop += len(CLOSING.match(text, stop)[0])
-                result.append((places[begin][0], stop, self.known[i][0], self.saved(own[begin:end], i), changed))
+                alone, beside = self.sizes(own[begin:end], i)
+                result.append((places[begin][0], stop, name, 1 - beside / alone, changed))
         return sorted(result)
 
 
