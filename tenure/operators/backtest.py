@@ -55,8 +55,10 @@ def snapshots(purchases: DataFrame, web_sessions: DataFrame, days: list[_dt.date
     holds = F.filter(every, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
     known = states.select("*", F.explode(holds).alias("day"))
 
-    recent = F.filter(every, lambda d: F.col("session_date").between(F.date_sub(d, SESSION_LOOKBACK_DAYS), d))
-    visits = web_sessions.select("customer_id", F.explode(recent).alias("day")).groupBy("customer_id", "day").count()
+    # A small calendar tells for which of the days a session is recent.
+    recent = [(d - _dt.timedelta(n), d) for d in days for n in range(SESSION_LOOKBACK_DAYS + 1)]
+    recent = F.broadcast(web_sessions.sparkSession.createDataFrame(recent, "session_date date, day date"))
+    visits = web_sessions.join(recent, "session_date").groupBy("customer_id", "day").count()
     back = F.coalesce(F.col("next") <= F.date_add("day", horizon), F.lit(False))
     return known.join(visits, ["customer_id", "day"], "left").select(
         "customer_id",
@@ -71,12 +73,13 @@ def snapshots(purchases: DataFrame, web_sessions: DataFrame, days: list[_dt.date
 
 
 def with_score(rows: DataFrame, weights: dict[_dt.date, np.ndarray]) -> DataFrame:
-    """Adds ``score``, by the weights of each row's ``test_day``: one per feature, then the intercept."""
+    """Adds ``odds`` (their logarithm) and ``score``, by the weights of each row's ``test_day``: one per feature, then the intercept."""
     spark = rows.sparkSession
     table = spark.createDataFrame([(d, [float(v) for v in w]) for d, w in weights.items()], "test_day date, weights array<double>")
     terms = [F.col(c) * F.col("weights")[i] for i, c in enumerate(FORECAST_FEATURES)]
     odds = sum(terms, F.col("weights")[len(terms)])
-    return rows.join(F.broadcast(table), "test_day").withColumn("score", 1 / (1 + F.exp(-odds))).drop("weights")
+    scored = rows.join(F.broadcast(table), "test_day").withColumn("odds", odds)
+    return scored.withColumn("score", 1 / (1 + F.exp(-F.col("odds")))).drop("weights")
 
 
 def fit_all(train: DataFrame, days: list[_dt.date]) -> dict[_dt.date, np.ndarray]:
@@ -89,9 +92,10 @@ def fit_all(train: DataFrame, days: list[_dt.date]) -> dict[_dt.date, np.ndarray
     x = [*[F.col(c) for c in FORECAST_FEATURES], F.lit(1.0)]
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     spread = F.col("score") * (1 - F.col("score"))
-    right = F.when(F.col("churned") == 1, F.col("score")).otherwise(1 - F.col("score"))
+    # The log-loss from the odds: a score rounds to 0 or 1 for accounts far from all others, and its logarithm would jump.
+    wrong = F.when(F.col("churned") == 1, -F.col("odds")).otherwise(F.col("odds"))
     sums = [
-        F.sum(-F.log(F.greatest(right, F.lit(1e-300)))),
+        F.sum(F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))),
         *[F.sum((F.col("score") - F.col("churned")) * v) for v in x],
         *[F.sum(spread * x[i] * x[j]) for i, j in pairs],
     ]

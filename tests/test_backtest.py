@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from tenure.operators import backtest, forecast
@@ -36,3 +37,15 @@ def test_nothing_to_learn_from(spark):
     few = [(i, i, dt.date(2024, 1 + i % 12, 1), None, None, None) for i in range(20)]
     assert backtest.churn_forecast_backtest(spark.createDataFrame(few, PURCHASES), none).count() == 0
     assert backtest.churn_forecast_backtest(spark.createDataFrame([], PURCHASES), none).count() == 0
+
+
+def test_an_account_far_from_all_others_does_not_stop_the_fit(spark):
+    # Made-up buyers: 1,000 ordinary ones, and one so far out that its score rounds to 1 although it stayed.
+    points = [(1.0, 1)] * 450 + [(1.0, 0)] * 50 + [(-1.0, 0)] * 450 + [(-1.0, 1)] * 50 + [(60.0, 0)]
+    day, names = dt.date(2024, 1, 31), forecast.FORECAST_FEATURES
+    rows = [(day, churned, x, *[0.0] * (len(names) - 1)) for x, churned in points]
+    train = spark.createDataFrame(rows, f"test_day date, churned int, {', '.join(f'{c} double' for c in names)}")
+    slope, *others, intercept = backtest.fit_all(train, [day])[day]
+    x, churned = np.array(points).T
+    off = 1 / (1 + np.exp(-(slope * x + intercept))) - churned
+    assert (off @ x + slope, off.sum(), *others) == pytest.approx([0] * (len(names) + 1), abs=1e-3)
