@@ -107,6 +107,16 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     return _long(parts)
 
 
+def count_distinct_rows(df: DataFrame) -> DataFrame:
+    """One value: how many different rows ``df`` has.
+
+    Few rows repeat, so a task that looked for repeats among the rows it reads
+    would hold nearly all of them in memory. They are dealt out by their values
+    first, and each share is then counted by itself.
+    """
+    return df.repartition(*df.columns).distinct().agg(F.count(F.lit(1)).alias("rows"))
+
+
 def data_quality_report(t: Tables) -> DataFrame:
     """``table_name, check, violations, rows`` over the three tables.
 
@@ -132,8 +142,7 @@ def data_quality_report(t: Tables) -> DataFrame:
                     .scalar()
                 )
                 checks.append(("duplicate_key", dupes))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-        checks.append(("repeated_row", F.col("rows") - distinct_rows))
+        checks.append(("repeated_row", F.col("rows") - count_distinct_rows(df).scalar()))
         if table in REFERRING_TABLES:
             checks.append(("orphan", orphan_counts(df, t.customers).agg(F.sum("n")).scalar()))
         counted = df.agg(

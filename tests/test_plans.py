@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from tenure.operators.quality import count_distinct_rows
 from tenure.plans import cohorts, joins, kpis, model, quality, scoping, value
+from tenure.sources.parquet import read_table
 
 JOBS = [
     kpis.kpi_summary,
@@ -84,3 +86,10 @@ def test_window_filter_reaches_the_scan(spark, sf_dir):
     plan = _plan(value.rfm_features(spark, sf_dir))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date", plan)
     assert "ReadSchema: struct<customer_id:bigint,order_date:date,gmv:decimal(12,2),discount_pct:int>" in plan
+
+
+def test_different_rows_are_not_held_where_they_are_read(spark, sf_dir):
+    rows = read_table(spark, sf_dir, "web_sessions")
+    above, below = _plan(count_distinct_rows(rows)).split("REPARTITION_BY_COL")
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert count_distinct_rows(rows.unionAll(rows)).first()[0] == len(set(rows.collect()))
