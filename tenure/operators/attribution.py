@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenure.schema import SESSION_LOOKBACK_DAYS
@@ -16,23 +16,27 @@ def session_attribution(purchases: DataFrame, web_sessions: DataFrame, days: int
     Orders without one, or without a customer or date, go to channel NULL, so the
     columns add up to all orders and their GMV.
 
-    Sessions and orders are first reduced to one row per customer and day. A
-    customer's window then holds no more rows than there are days, however many
-    sessions an account has.
+    Sessions are gathered once, per customer and span of ``days`` + 1 days, and stay
+    where they are: orders, reduced to one row per customer and day, look into
+    their own span and the one before. A span holds each day and channel once,
+    however many sessions an account has.
     """
-    keys = ["customer_id", "day"]
+    length = F.lit(days + 1)
     sessions = web_sessions.where("customer_id is not null and session_date is not null and channel is not null")
-    visits = sessions.groupBy("customer_id", F.col("session_date").alias("day")).agg(F.collect_set("channel").alias("channels"))
+    visits = sessions.groupBy("customer_id", F.floor(F.unix_date("session_date") / length).alias("span")).agg(
+        F.collect_set(F.struct(F.col("session_date").alias("day"), "channel")).alias("visits")
+    )
     orders = purchases.groupBy("customer_id", F.col("order_date").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("gmv").alias("gmv")
     )
-    history = visits.unionByName(orders, allowMissingColumns=True)
-    # A day's visits come before its orders.
-    earlier = Window.partitionBy("customer_id").orderBy("day", F.col("orders").isNotNull())
-    visit = F.last(F.when(F.col("channels").isNotNull(), F.struct("day", "channels")), ignorenulls=True).over(earlier)
-    credited = history.withColumn("visit", visit).where("orders is not null")
-    recent = F.datediff("day", "visit.day") <= days
-    credited = credited.withColumn("channels", F.when(recent, F.col("visit.channels")))
+    span = F.floor(F.unix_date("day") / length)
+    near = orders.withColumn("span", F.explode(F.array(span, span - 1))).join(visits, ["customer_id", "span"], "left")
+    recent = F.filter("visits", lambda v: v["day"].between(F.date_sub("day", days), F.col("day")))
+    near = near.withColumn("visits", recent).withColumn("visit_day", F.array_max("visits.day"))
+    on_day = F.filter("visits", lambda v: v["day"] == F.col("visit_day"))["channel"]
+    credited = near.groupBy("customer_id", "day").agg(
+        F.first("orders").alias("orders"), F.first("gmv").alias("gmv"), F.max_by(on_day, "visit_day").alias("channels")
+    )
     # Exact sums per channel and number of shares come first, so the result does not depend on the order of rows.
     shares = credited.select(
         F.explode_outer("channels").alias("channel"), F.greatest(F.size("channels"), F.lit(1)).alias("parts"), "orders", "gmv"

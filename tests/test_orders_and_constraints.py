@@ -58,6 +58,16 @@ def test_every_order_is_credited_once(spark):
     assert session_attribution(orders(spark, []), sessions).count() == 0
 
 
+def test_a_visit_counts_for_thirty_days_wherever_they_start(spark):
+    one = Decimal("1.00")
+    for start in (0, 7, 16, 25, 30, -20000):
+        rows = [(1, day(start + n), one) for n in (0, 1, 30, 31)] + [(2, day(start + 30), one)]
+        visits = [(1, day(start), "App"), (2, day(start + 1), "Web"), (2, day(start), "App")]
+        sessions = spark.createDataFrame([(c, d, None, s) for c, d, s in visits], WEB_SESSIONS)
+        found = {r["channel"]: r["orders"] for r in session_attribution(orders(spark, rows), sessions).collect()}
+        assert found == {"App": 3.0, "Web": 1.0, None: 1.0}
+
+
 def test_constraints_hold_and_keep_their_own_results(spark, small_dir):
     tables, folder = read_tables(spark, small_dir), new_run_dir(spark, "constraints_test")
     good = quality.settle_constraints(spark, tables, f"{folder}/1")

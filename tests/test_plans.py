@@ -93,3 +93,7 @@ def test_different_rows_are_not_held_where_they_are_read(spark, sf_dir):
     above, below = _plan(count_distinct_rows(rows)).split("REPARTITION_BY_COL")
     assert "Aggregate" in above and "Aggregate" not in below
     assert count_distinct_rows(rows.unionAll(rows)).first()[0] == len(set(rows.collect()))
+
+
+def test_visits_are_not_shuffled_again_for_a_window(large_tables_session, sf_dir):
+    assert "Window" not in _plan(value.session_channel_attribution(large_tables_session, sf_dir))
